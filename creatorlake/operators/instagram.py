@@ -180,10 +180,11 @@ def post_batch(posts: DataFrame) -> DataFrame:
     )
 
 
-def user_batch(posts: DataFrame) -> DataFrame:
+def user_batch(posts: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Cleaned user rows, one per post (collapsed later by key), with write order."""
     zero = F.lit(0).cast("long")
     return posts.select(
+        *extra,
         F.col("user_id"),
         F.col("username"),
         clean_name(F.col("name")).alias("name"),
