@@ -217,3 +217,19 @@ def discover_creators(
         counts["found"], counts["youtube"], counts["tiktok"], counts["x"],
     )
     return written
+
+
+def score_match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lookup-page candidate scored by a model learned from the registry's links."""
+    from creatorlake.operators import scoring
+
+    inputs = Inputs(spark, tables_dir)
+    captures = inputs.captures
+    candidates = scoring.candidate_table(
+        lookups.youtube_candidates(captures),
+        lookups.tiktok_candidates(captures),
+        lookups.x_candidates(captures),
+    )
+    scored, auc = scoring.score_candidates(candidates, inputs.registry)
+    log.info("candidate model: held-out ROC AUC %s", auc)
+    return scored

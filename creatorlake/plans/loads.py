@@ -68,6 +68,9 @@ def instagram_batches(
     return instagram.user_batch(posts), instagram.post_batch(posts)
 
 
+INSTAGRAM_TABLES = ("insta_user_data", "insta_post_data")
+
+
 def load_instagram_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -76,19 +79,98 @@ def load_instagram_tables(
     limit: int = instagram.DEFAULT_LIMIT,
     store: TableStore | None = None,
     captures: DataFrame | None = None,
+    tables: tuple[str, ...] = INSTAGRAM_TABLES,
+    run_key: str | None = None,
 ) -> LoadResult:
+    """Instagram load; ``tables`` limits which stored tables are written (users first).
+
+    With ``run_key``, a record of completed writes is kept in the store
+    (``_instagram_run``): a rerun under the same key reuses the staged batch
+    and skips tables that the earlier, interrupted run already committed.
+    """
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures if captures is None else captures
-    regd = registered(captures, inputs.registry, "instagram", "instagram_profile")
-    posts = _stage(
-        store, "_batch_instagram", instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
-    )
+    record = store.read_json("_instagram_run") if run_key else None
+    if record is None or record.get("run") != run_key:
+        record = {"run": run_key, "done": [], "batch": None}
+    if record["batch"]:
+        posts = spark.read.parquet(record["batch"])
+    else:
+        regd = registered(captures, inputs.registry, "instagram", "instagram_profile")
+        batch = instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
+        path = store.write("_batch_instagram", batch)
+        posts = spark.read.parquet(path)
+        record["batch"] = path
+        if run_key:
+            store.write_json("_instagram_run", record)
     users_b, posts_b = instagram.user_batch(posts), instagram.post_batch(posts)
-    users = _merge(store, "insta_user_data", users_b, "user_id")
-    stored_posts = _merge(store, "insta_post_data", posts_b, "post_id")
-    log.info("instagram: %s posts staged", posts.count())
-    return LoadResult(users, stored_posts, users_b, posts_b)
+    batches = {"insta_user_data": (users_b, "user_id"), "insta_post_data": (posts_b, "post_id")}
+    for table in INSTAGRAM_TABLES:
+        if table not in tables or table in record["done"]:
+            continue
+        batch, key = batches[table]
+        _merge(store, table, batch, key)
+        record["done"].append(table)
+        if run_key:
+            store.write_json("_instagram_run", record)
+    schema_u, schema_p = (schemas.loaded_schema(t) for t in INSTAGRAM_TABLES)
+    log.info("instagram: %s posts in the batch", posts.count())
+    return LoadResult(
+        store.read_or_empty("insta_user_data", schema_u),
+        store.read_or_empty("insta_post_data", schema_p),
+        users_b,
+        posts_b,
+    )
+
+
+def run_key_for(tables_dir: str, as_of: dt.datetime, *params) -> str:
+    """Identity of one load run: the same inputs and parameters give the same key."""
+    return "|".join(str(p) for p in (tables_dir, as_of.isoformat(), *params))
+
+
+def resume_instagram_load(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Run, or finish an interrupted run of, the Instagram load; returns the post table.
+
+    Table writes are atomic versions and the run record lists the tables
+    already committed, so the stored tables end as after one uninterrupted
+    run; upserting the same batch again would change nothing either.
+    """
+    key = run_key_for(tables_dir, as_of, instagram.DEFAULT_DAYS, instagram.DEFAULT_LIMIT)
+    return load_instagram_tables(spark, tables_dir, as_of, store=store, run_key=key).posts
+
+
+def incremental_instagram_load(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    watermark: int | None = None,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Load only captures above the watermark; record the new watermark after the writes.
+
+    Without an explicit ``watermark`` the one recorded by the previous run in
+    the store is used (none on a first run). The filter on ``capture_id``
+    reaches the Parquet scan, so a run reads only new row groups.
+    """
+    store = _store(spark, tables_dir, store)
+    state = store.read_json("_instagram_watermark")
+    if watermark is None and state is not None:
+        watermark = state.get("watermark")
+    captures = Inputs(spark, tables_dir).captures
+    if watermark is not None:
+        captures = captures.filter(F.col("capture_id") > F.lit(watermark))
+    newest = captures.agg(F.max("capture_id").alias("m")).first()["m"]
+    result = load_instagram_tables(spark, tables_dir, as_of, store=store, captures=captures)
+    store.write_json(
+        "_instagram_watermark", {"watermark": newest if newest is not None else watermark}
+    )
+    return result.posts
 
 
 def load_instagram(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
