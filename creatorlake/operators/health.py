@@ -171,7 +171,8 @@ def registered_captures(captures: DataFrame, registry: DataFrame) -> DataFrame:
         )
     ).filter(F.col("key").isNotNull()).distinct()
     rows = cap.of_kinds(captures, list(PROFILE_KINDS)).select("capture_id", "kind", "key", "fetched_at")
-    return cap.distinct_captures(rows.join(handles, ["kind", "key"], "left_semi"))
+    kept = rows.join(handles, ["kind", "key"], "left_semi")
+    return cap.distinct_captures(kept).select("capture_id", "kind", "key", "fetched_at")
 
 
 def stale_profiles(

@@ -186,16 +186,8 @@ def upsert_instagram_users(
 # --- TikTok ------------------------------------------------------------------------
 
 
-def load_tiktok_tables(
-    spark: SparkSession,
-    tables_dir: str,
-    limit: int = tiktok.DEFAULT_LIMIT,
-    store: TableStore | None = None,
-) -> LoadResult:
-    inputs = Inputs(spark, tables_dir)
-    store = _store(spark, tables_dir, store)
-    regd = registered(inputs.captures, inputs.registry, "tiktok", "tiktok_profile")
-    parsed = _stage(store, "_batch_tiktok", tiktok.parsed_profiles(regd))
+def tiktok_batches(parsed: DataFrame, limit: int = tiktok.DEFAULT_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """User batch, video batch and owned video items lacking an id, from parsed profile pages."""
     blocks = tiktok.video_blocks(parsed, limit, with_order=True)
     owned = tiktok.owned_videos(blocks)
     posts_b = owned.select(
@@ -221,6 +213,20 @@ def load_tiktok_tables(
         tiktok.is_owned(F.col("video_url"), F.col("key"))
         & tiktok_video_id(F.col("video_url")).isNull()
     )
+    return users_b, posts_b, missing_id
+
+
+def load_tiktok_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    limit: int = tiktok.DEFAULT_LIMIT,
+    store: TableStore | None = None,
+) -> LoadResult:
+    inputs = Inputs(spark, tables_dir)
+    store = _store(spark, tables_dir, store)
+    regd = registered(inputs.captures, inputs.registry, "tiktok", "tiktok_profile")
+    parsed = _stage(store, "_batch_tiktok", tiktok.parsed_profiles(regd))
+    users_b, posts_b, missing_id = tiktok_batches(parsed, limit)
     users = _merge(store, "tiktok_user_data", users_b, "username")
     posts = _merge(store, "tiktok_post_data", posts_b, "video_id")
     log.info("tiktok: %s video items without an id were not written", missing_id.count())
@@ -238,24 +244,22 @@ def upsert_tiktok_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- YouTube -----------------------------------------------------------------------
 
 
-def load_youtube_tables(
-    spark: SparkSession,
-    tables_dir: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    days: int = youtube.DEFAULT_DAYS,
-    limit: int = youtube.DEFAULT_LIMIT,
-    store: TableStore | None = None,
-) -> LoadResult:
-    inputs = Inputs(spark, tables_dir)
-    store = _store(spark, tables_dir, store)
-    captures = inputs.captures
-    regd = registered(captures, inputs.registry, "youtube", "youtube_channel")
-    channels = youtube.youtube_channels(regd).withColumnRenamed("fetched_at", "c_fetched_at").withColumnRenamed(
-        "capture_id", "c_capture_id"
+def youtube_videos_with_stats(
+    captures: DataFrame, registry: DataFrame, as_of: dt.datetime, days: int, limit: int
+) -> DataFrame:
+    """Registered channels paired with their kept videos and statistics (one row per video)."""
+    regd = registered(captures, registry, "youtube", "youtube_channel")
+    channels = (
+        youtube.youtube_channels(regd)
+        .withColumnRenamed("fetched_at", "c_fetched_at")
+        .withColumnRenamed("capture_id", "c_capture_id")
     )
     videos = youtube.youtube_videos(captures, as_of, days, limit, with_order=True)
-    pairs = youtube.channel_videos(channels, videos)
-    staged = _stage(store, "_batch_youtube", youtube.attach_video_stats(pairs, captures))
+    return youtube.attach_video_stats(youtube.channel_videos(channels, videos), captures)
+
+
+def youtube_batches(staged: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Channel batch and video batch from channel videos with statistics."""
     stamp = F.lit(as_of).cast("timestamp_ntz")
     posts_b = staged.select(
         "video_id",
@@ -285,6 +289,22 @@ def load_youtube_tables(
         "thumbnail_url",
         F.struct(F.col("c_fetched_at"), F.col("c_capture_id")).alias(ORDER),
     )
+    return users_b, posts_b
+
+
+def load_youtube_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = youtube.DEFAULT_DAYS,
+    limit: int = youtube.DEFAULT_LIMIT,
+    store: TableStore | None = None,
+) -> LoadResult:
+    inputs = Inputs(spark, tables_dir)
+    store = _store(spark, tables_dir, store)
+    captures = inputs.captures
+    staged = _stage(store, "_batch_youtube", youtube_videos_with_stats(captures, inputs.registry, as_of, days, limit))
+    users_b, posts_b = youtube_batches(staged, as_of)
     users = _merge(store, "youtube_user_data", users_b, "channel_id")
     posts = _merge(store, "youtube_post_data", posts_b, "video_id")
     return LoadResult(users, posts, users_b, posts_b)
@@ -396,3 +416,54 @@ def load_all_platforms(
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def run_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    threshold: int = 50_000,
+) -> DataFrame:
+    """The counts the jobs log: handles found and matched, and batch sizes of each load.
+
+    Batch sizes are distinct keys of the batches before they are merged with
+    the stored tables. Nothing is written.
+    """
+    from creatorlake.plans.discovery import identities
+
+    inputs = Inputs(spark, tables_dir)
+    captures, reg = inputs.captures, inputs.registry
+    found = identities(captures, threshold)
+    ig_users, ig_posts = instagram_batches(
+        captures, reg, as_of, instagram.DEFAULT_DAYS, instagram.DEFAULT_LIMIT
+    )
+    parsed = tiktok.parsed_profiles(registered(captures, reg, "tiktok", "tiktok_profile"))
+    tt_users, tt_posts, _ = tiktok_batches(parsed, tiktok.DEFAULT_LIMIT)
+    yt_users, yt_posts = youtube_batches(
+        youtube_videos_with_stats(captures, reg, as_of, youtube.DEFAULT_DAYS, youtube.DEFAULT_LIMIT), as_of
+    )
+    x_users = x_batch(captures, reg, x.DEFAULT_LIMIT)
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    def keys(name: str, df: DataFrame, key: str) -> DataFrame:
+        return df.agg(F.count_distinct(key).alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    parts = [
+        rows("discovered_handles", found),
+        rows("youtube_matched", found.filter(F.col("youtube_username").isNotNull())),
+        rows("tiktok_matched", found.filter(F.col("tiktok_username").isNotNull())),
+        rows("x_matched", found.filter(F.col("x_username").isNotNull())),
+        keys("instagram_users", ig_users, "user_id"),
+        keys("instagram_posts", ig_posts, "post_id"),
+        keys("tiktok_users", tt_users, "username"),
+        keys("tiktok_videos", tt_posts, "video_id"),
+        keys("youtube_channels", yt_users, "channel_id"),
+        keys("youtube_videos", yt_posts, "video_id"),
+        keys("x_users", x_users, "id"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("metric", F.col("value").cast("long"))

@@ -89,6 +89,7 @@ JOBS = {
     loads.upsert_youtube_channels: ["channel_id"],
     loads.load_x: ["id"],
     loads.load_all_platforms: ["table_name"],
+    loads.run_counts: ["metric"],
     loads.incremental_instagram_load: ["post_id"],
     streams.stream_capture_classify: ["key"],
     streams.stream_discovered_handles: ["handle"],
