@@ -158,3 +158,10 @@ def ensure_tables(spark: SparkSession, tables_dir: str, store: TableStore | None
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string"
     )
+
+
+def follower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower count of every profile at every usable capture, per platform."""
+    from creatorlake.operators import history
+
+    return history.follower_history(Inputs(spark, tables_dir).captures)

@@ -81,6 +81,7 @@ JOBS = {
     reports.strip_mentions: ["user_id"],
     reports.strip_urls: ["post_id"],
     reports.strip_trailing_slash: ["table_name", "row_key"],
+    reports.follower_history: ["platform", "key", "capture_id"],
     loads.load_instagram: ["post_id"],
     loads.upsert_instagram_users: ["user_id"],
     loads.load_tiktok: ["video_id"],
