@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlake.operators.registry import platform_handles
+from creatorlake.sources.store import ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
 
 
 def identity_clusters(registry: DataFrame) -> DataFrame:
     """id, cluster_id (smallest id in the cluster), cluster_size."""
-    spark = registry.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("identity_clusters needs spark.checkpoint.dir (a shared folder)")
+    ensure_checkpoint_dir(registry.sparkSession)
     edges = (
         platform_handles(registry)
         .select("id", F.concat_ws("\u0000", "platform", "handle").alias("node"))

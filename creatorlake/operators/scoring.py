@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from creatorlake.functions.handles import nonempty, normalize_handle
 from creatorlake.operators.registry import HANDLE_COLUMNS
+from creatorlake.sources.store import ensure_checkpoint_dir
 
 FEATURES = ["f_equal", "f_contains", "f_within", "f_alnum_equal", "f_edit", "f_len_ratio", "f_first"]
 HELD_OUT_PERCENT = 20
@@ -100,6 +101,7 @@ def labelled(candidates: DataFrame, registry: DataFrame) -> DataFrame:
 def score_candidates(candidates: DataFrame, registry: DataFrame) -> tuple[DataFrame, float | None]:
     """Scored candidates (``score`` = probability of a true link) and the held-out ROC AUC."""
     # Fitting iterates over the data; checkpoint it once so page parsing is not repeated.
+    ensure_checkpoint_dir(candidates.sparkSession)
     data = labelled(candidates, registry).checkpoint()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(data.filter(F.col("label").isNotNull() & ~F.col("held_out")))

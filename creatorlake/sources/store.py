@@ -117,20 +117,27 @@ class TableStore:
 
 
 def warehouse_root(spark: SparkSession, run_scoped: bool = True) -> str:
-    """Where jobs write their tables: ``spark.creatorlake.warehouse`` if set.
+    """Where jobs write their tables.
 
-    Otherwise a folder under the cluster's shared checkpoint directory
-    (``spark.checkpoint.dir``), one per call when ``run_scoped`` so each
-    job run starts from the seed state.
+    ``spark.creatorlake.warehouse`` when set, else a ``creatorlake`` folder in
+    Spark's own ``spark.sql.warehouse.dir`` (a shared file system on a
+    cluster). With ``run_scoped`` each call gets its own sub-folder, so a job
+    run starts from the seed state.
     """
     root = spark.conf.get("spark.creatorlake.warehouse", None)
     if not root:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError(
-                "set spark.creatorlake.warehouse or spark.checkpoint.dir to a shared folder"
-            )
-        root = base.rstrip("/") + "/creatorlake-warehouse"
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/creatorlake"
     if run_scoped:
         root = root.rstrip("/") + "/run-" + uuid.uuid4().hex[:12]
     return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory; when none is configured, one under the warehouse."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or warehouse_root(spark, run_scoped=False) + "/_checkpoints")
+    return sc.getCheckpointDir()
