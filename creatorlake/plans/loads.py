@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake import schemas
@@ -47,7 +47,11 @@ def registered(captures: DataFrame, registry: DataFrame, platform: str, kind: st
 
 
 def _stage(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    return store.spark.read.parquet(store.write(name, df))
+    """Write ``df`` once to the store and read it back; logs its row count, observed during the write."""
+    seen = Observation(name)
+    path = store.write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    log.info("%s: %s rows staged", name, seen.get["rows"])
+    return store.spark.read.parquet(path)
 
 
 def _merge(store: TableStore, table: str, batch: DataFrame, key: str) -> DataFrame:
@@ -99,7 +103,9 @@ def load_instagram_tables(
     else:
         regd = registered(captures, inputs.registry, "instagram", "instagram_profile")
         batch = instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
-        path = store.write("_batch_instagram", batch)
+        seen = Observation("instagram_batch")
+        path = store.write("_batch_instagram", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
+        log.info("instagram: %s posts in the batch", seen.get["rows"])
         posts = spark.read.parquet(path)
         record["batch"] = path
         if run_key:
@@ -115,7 +121,6 @@ def load_instagram_tables(
         if run_key:
             store.write_json("_instagram_run", record)
     schema_u, schema_p = (schemas.loaded_schema(t) for t in INSTAGRAM_TABLES)
-    log.info("instagram: %s posts in the batch", posts.count())
     return LoadResult(
         store.read_or_empty("insta_user_data", schema_u),
         store.read_or_empty("insta_post_data", schema_p),
@@ -229,6 +234,7 @@ def load_tiktok_tables(
     users_b, posts_b, missing_id = tiktok_batches(parsed, limit)
     users = _merge(store, "tiktok_user_data", users_b, "username")
     posts = _merge(store, "tiktok_post_data", posts_b, "video_id")
+    # Reported, not written: the parsed pages are staged, so this reads no captures.
     log.info("tiktok: %s video items without an id were not written", missing_id.count())
     return LoadResult(users, posts, users_b, posts_b)
 
