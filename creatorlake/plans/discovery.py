@@ -18,52 +18,63 @@ from creatorlake.sources.store import TableStore, warehouse_root
 
 
 def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result blocks (first link, follower line) of the latest usable capture of every search page."""
     return search.search_results(Inputs(spark, tables_dir).captures)
 
 
 def parse_follower_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search result's follower line as an integer count."""
     return search.parse_follower_lines(search_results(spark, tables_dir))
 
 
 def profile_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each search-result link is an Instagram profile, and its handle."""
     return search.profile_links(search_results(spark, tables_dir))
 
 
 def min_followers(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Search results whose follower line reaches the threshold, profile links or not."""
     return search.min_followers(search_results(spark, tables_dir), threshold)
 
 
 def qualified_creators(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Distinct Instagram handles seen as profile links with at least the threshold of followers."""
     return search.qualified_creators(search_results(spark, tables_dir), threshold)
 
 
 def distinct_discovered(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Distinct qualifying handles per search keyword, with the first page offset that showed them."""
     return search.distinct_discovered(search_results(spark, tables_dir), threshold)
 
 
 def approx_distinct_discovered(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Estimated number of distinct qualifying handles per keyword (HyperLogLog++)."""
     return search.approx_distinct_discovered(search_results(spark, tables_dir), threshold)
 
 
 def youtube_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """YouTube channel handles linked from each lookup page, in page order."""
     return lookups.youtube_candidates(Inputs(spark, tables_dir).captures)
 
 
 def youtube_fallback_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single fallback channel handle of each YouTube fallback page."""
     return lookups.youtube_fallback_candidates(Inputs(spark, tables_dir).captures)
 
 
 def tiktok_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TikTok handles linked from each lookup page, in page order."""
     return lookups.tiktok_candidates(Inputs(spark, tables_dir).captures)
 
 
 def x_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first '@handle' shown on each X lookup page."""
     return lookups.x_candidates(Inputs(spark, tables_dir).captures)
 
 
@@ -92,19 +103,23 @@ def handle_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per YouTube or TikTok lookup page, the first candidate equal to the looked-up handle."""
     captures = Inputs(spark, tables_dir).captures
     return lookups.first_match(lookups.youtube_candidates(captures), lookups.tiktok_candidates(captures))
 
 
 def match_youtube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per looked-up handle, the first YouTube candidate containing it (exact or partial match)."""
     return lookups.match_youtube(youtube_candidates(spark, tables_dir))
 
 
 def match_tiktok(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per looked-up handle, the first TikTok candidate equal to it ignoring case."""
     return lookups.match_tiktok(tiktok_candidates(spark, tables_dir))
 
 
 def match_x(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per looked-up handle, the X page's '@handle' when equal to it ignoring case."""
     return lookups.match_x(x_candidates(spark, tables_dir))
 
 
@@ -121,11 +136,13 @@ def _identities(captures: DataFrame, threshold: int) -> tuple[DataFrame, DataFra
 def match_youtube_fallback(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Every qualified handle's YouTube match, falling back to the unchecked fallback channel."""
     _, youtube = _identities(Inputs(spark, tables_dir).captures, threshold)
     return youtube
 
 
 def identities(captures: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Qualified handles with their YouTube (and match kind), TikTok and X matches."""
     handles, youtube = _identities(captures, threshold)
     return lookups.link_identities(
         handles,
@@ -138,12 +155,14 @@ def identities(captures: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataF
 def link_identities(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """Every qualified handle with its YouTube, TikTok and X matches (nulls kept)."""
     return identities(Inputs(spark, tables_dir).captures, threshold)
 
 
 def match_kind_summary(
     spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
+    """How many qualified handles were matched, and how, per platform."""
     return lookups.match_kind_summary(link_identities(spark, tables_dir, threshold))
 
 
@@ -166,6 +185,7 @@ def discover_creators_frame(
     threshold: int = DEFAULT_THRESHOLD,
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
+    """Registry rows of the current discovery run, not yet written."""
     return registry_rows(identities(Inputs(spark, tables_dir).captures, threshold), as_of)
 
 

@@ -19,14 +19,17 @@ def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capture that counts per requested item, with the number of attempts."""
     return cap.latest_captures(_captures(spark, tables_dir))
 
 
 def usable_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct captures holding a response worth parsing."""
     return cap.usable_captures(_captures(spark, tables_dir))
 
 
 def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of each Instagram profile request's latest capture."""
     return instagram.classify_responses(_captures(spark, tables_dir))
 
 
@@ -37,20 +40,24 @@ def instagram_posts(
     days: int = instagram.DEFAULT_DAYS,
     limit: int = instagram.DEFAULT_LIMIT,
 ) -> DataFrame:
+    """The Instagram loader's raw batch: recent posts of OK responses with the profile repeated."""
     return instagram.instagram_posts(_captures(spark, tables_dir), as_of, days, limit)
 
 
 def cast_with_defaults(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """The Instagram batch with stored types and defaults (missing counts 0, missing name '')."""
     return instagram.cast_with_defaults(instagram_posts(spark, tables_dir, as_of))
 
 
 def post_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like and comment counts of each Instagram post at every capture that showed it."""
     return instagram.post_count_history(_captures(spark, tables_dir))
 
 
 def latest_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each Instagram post's most recently observed counts and how often it was observed."""
     return instagram.latest_post_counts(_captures(spark, tables_dir))
 
 
@@ -75,6 +82,7 @@ def _timed_items(captures: DataFrame, instagram_limit=None, youtube_limit=None)
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured Instagram and YouTube post times parsed to UTC."""
     return _timed_items(_captures(spark, tables_dir)).select("platform", "key", "pos", "raw", "parsed")
 
 
@@ -84,6 +92,7 @@ def recent_posts(
     as_of: dt.datetime = DEFAULT_AS_OF,
     days: int = instagram.DEFAULT_DAYS,
 ) -> DataFrame:
+    """Instagram posts and YouTube videos within the recency window, before any limit."""
     items = _timed_items(_captures(spark, tables_dir))
     return items.filter(F.col("parsed") >= cutoff(as_of, days)).select(
         "platform", "key", "pos", "item_id", F.col("parsed").alias("published_at")
@@ -95,6 +104,7 @@ FIRST_N = {"instagram": 10, "youtube": 10, "tiktok": 10, "x": 5}
 
 
 def first_n_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first N items of each captured profile in source order (10, or 5 for X)."""
     captures = _captures(spark, tables_dir)
     timed = _timed_items(captures, FIRST_N["instagram"], FIRST_N["youtube"]).select(
         "platform", "key", "pos", "item_id"
@@ -109,16 +119,19 @@ def first_n_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def youtube_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel record of each captured YouTube channel response; incomplete ones dropped."""
     return youtube.youtube_channels(_captures(spark, tables_dir)).drop("fetched_at", "capture_id")
 
 
 def youtube_videos(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Recent, strictly timed videos among the first ten items of each uploads playlist."""
     return youtube.youtube_videos(_captures(spark, tables_dir), as_of)
 
 
 def youtube_video_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View, like and comment counts per video of each statistics response."""
     return youtube.youtube_video_stats(_captures(spark, tables_dir))
 
 
@@ -127,12 +140,14 @@ def _channel_pairs(captures: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def channel_videos(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each extracted channel paired with the kept videos of its uploads playlist."""
     return _channel_pairs(_captures(spark, tables_dir), as_of).select(
         "key", "channel_id", "pos", "video_id", "video_published_at"
     )
 
 
 def attach_video_stats(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each channel video with its view, like and comment counts (0 when missing)."""
     captures = _captures(spark, tables_dir)
     pairs = _channel_pairs(captures, as_of).select("key", "pos", "video_id")
     return youtube.attach_video_stats(pairs, captures).select(
@@ -141,27 +156,33 @@ def attach_video_stats(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 
 def video_id_batches(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each channel's kept video ids, in playlist order, as the comma list for a statistics request."""
     return youtube.video_id_batches(_channel_pairs(_captures(spark, tables_dir), as_of))
 
 
 def x_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user record of each captured X user response."""
     return x.x_profiles(_captures(spark, tables_dir))
 
 
 def x_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tweet of each captured X tweets response, in response order."""
     return x.x_tweets(_captures(spark, tables_dir))
 
 
 def profile_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each X profile repeated on every one of its tweets."""
     captures = _captures(spark, tables_dir)
     return x.profile_tweets(x.x_profiles(captures), x.x_tweets(captures))
 
 
 def tiktok_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower count, like count and bio of each captured TikTok profile page."""
     return tiktok.tiktok_profiles(tiktok.parsed_profiles(_captures(spark, tables_dir)))
 
 
 def tiktok_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every video block of each TikTok profile page with its link and view count."""
     return tiktok.tiktok_videos(tiktok.parsed_profiles(_captures(spark, tables_dir)))
 
 
@@ -170,12 +191,15 @@ def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_compact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view count text of every TikTok video block as an integer."""
     return tiktok.parse_views(_blocks(spark, tables_dir))
 
 
 def video_id_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric video id in each TikTok video link."""
     return tiktok.video_ids(_blocks(spark, tables_dir))
 
 
 def owned_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TikTok video blocks linking to the profile's own account and carrying an id."""
     return tiktok.owned_videos(_blocks(spark, tables_dir)).select("key", "pos", "video_url", "video_id")

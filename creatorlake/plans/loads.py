@@ -67,6 +67,7 @@ def _merge(store: TableStore, table: str, batch: DataFrame, key: str) -> DataFra
 def instagram_batches(
     captures: DataFrame, registry: DataFrame, as_of: dt.datetime, days: int, limit: int
 ) -> tuple[DataFrame, DataFrame]:
+    """Instagram user and post batches of registry handles, not yet merged."""
     regd = registered(captures, registry, "instagram", "instagram_profile")
     posts = instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
     return instagram.user_batch(posts), instagram.post_batch(posts)
@@ -179,12 +180,14 @@ def incremental_instagram_load(
 
 
 def load_instagram(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Instagram load; returns the post table after the upsert."""
     return load_instagram_tables(spark, tables_dir, as_of).posts
 
 
 def upsert_instagram_users(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Instagram load; returns the user table after the upsert."""
     return load_instagram_tables(spark, tables_dir, as_of).users
 
 
@@ -227,6 +230,7 @@ def load_tiktok_tables(
     limit: int = tiktok.DEFAULT_LIMIT,
     store: TableStore | None = None,
 ) -> LoadResult:
+    """TikTok profiles and their own videos of registry handles, upserted users first."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     regd = registered(inputs.captures, inputs.registry, "tiktok", "tiktok_profile")
@@ -240,10 +244,12 @@ def load_tiktok_tables(
 
 
 def load_tiktok(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TikTok load; returns the video table after the upsert."""
     return load_tiktok_tables(spark, tables_dir).posts
 
 
 def upsert_tiktok_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TikTok load; returns the user table after the upsert."""
     return load_tiktok_tables(spark, tables_dir).users
 
 
@@ -306,6 +312,7 @@ def load_youtube_tables(
     limit: int = youtube.DEFAULT_LIMIT,
     store: TableStore | None = None,
 ) -> LoadResult:
+    """YouTube channels and recent videos with statistics of registry handles, upserted channels first."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures
@@ -317,12 +324,14 @@ def load_youtube_tables(
 
 
 def load_youtube(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """YouTube load; returns the video table after the upsert."""
     return load_youtube_tables(spark, tables_dir, as_of).posts
 
 
 def upsert_youtube_channels(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """YouTube load; returns the channel table after the upsert."""
     return load_youtube_tables(spark, tables_dir, as_of).users
 
 
@@ -365,6 +374,7 @@ def load_x_tables(
     limit: int = x.DEFAULT_LIMIT,
     store: TableStore | None = None,
 ) -> LoadResult:
+    """X profiles with their last kept tweet for registry handles, upserted by user id."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     batch = x_batch(inputs.captures, inputs.registry, limit)
@@ -373,6 +383,7 @@ def load_x_tables(
 
 
 def load_x(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """X load; returns the X table after the upsert (one row per user)."""
     return load_x_tables(spark, tables_dir).posts
 
 
