@@ -29,8 +29,12 @@ def last_write_wins(batch: DataFrame, key: str, order: str = ORDER) -> DataFrame
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key the batch lacks, plus the batch rows (columns of ``target``)."""
+    """Stored rows whose key the batch lacks, plus the batch rows (columns of ``target``).
+
+    Batch rows without a key cannot be stored under a primary key and are
+    left out; otherwise every rerun would add them again.
+    """
     cols = target.columns
-    batch = batch.select(*cols)
+    batch = batch.filter(F.col(key).isNotNull()).select(*cols)
     kept = target.join(batch.select(key).distinct(), key, "left_anti")
     return kept.unionByName(batch)

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from creatorlake import schemas
@@ -54,6 +53,15 @@ def test_upsert_last_write_wins(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_upsert_leaves_out_null_keys_so_reruns_change_nothing(spark):
+    target = spark.createDataFrame([(1, "a"), (None, "dirty")], "k int, v string")
+    batch = spark.createDataFrame([(None, "x", 1), (1, "b", 1)], "k int, v string, _order int")
+    once = upsert(target, last_write_wins(batch, "k"), "k")
+    twice = upsert(once, last_write_wins(batch, "k"), "k")
+    assert sorted(map(tuple, once.collect()), key=repr) == [(1, "b"), (None, "dirty")]
+    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
 def test_classification(spark):
     rows = [
         (1, "a", 200, json.dumps({"error": {"code": 17, "message": "x"}})),
@@ -222,3 +230,18 @@ def test_incremental_watermark(spark, tmp_path):
     assert store.read_json("_instagram_watermark") == {"watermark": 2}
     second = loads.incremental_instagram_load(spark, folder, AS_OF, store=store)
     assert [r["user_id"] for r in second.collect()] == ["u2"]
+
+
+def test_rerun_over_odd_tables_changes_nothing(spark, odd, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), seed_dir=odd)
+    names = ["insta_user_data", "insta_post_data", "tiktok_user_data", "tiktok_post_data",
+             "youtube_user_data", "youtube_post_data", "influencer_x"]
+    loads.load_all_platforms(spark, odd, AS_OF, store=store)
+    first = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in names}
+    loads.load_all_platforms(spark, odd, AS_OF, store=store)
+    second = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in names}
+    assert first == second
+    for n in names:
+        key = schemas.PRIMARY_KEYS[n]
+        keys = [r[0] for r in store.read(n).select(key).collect() if r[0] is not None]
+        assert len(keys) == len(set(keys)), n
