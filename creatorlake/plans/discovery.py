@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlake.operators import lookups, search
+from creatorlake.functions.handles import instagram_segment
+from creatorlake.operators import lookups, scoring, search
 from creatorlake.operators.search import DEFAULT_THRESHOLD
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs, log
 from creatorlake.sources.store import TableStore, warehouse_root
@@ -80,8 +81,6 @@ def x_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def handle_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every captured link with the handle read by its page's dialect."""
-    from creatorlake.functions.handles import instagram_segment
-
     captures = Inputs(spark, tables_dir).captures
     ig = search.search_results(captures).select(
         F.lit("instagram").alias("dialect"), "key", "pos", "url",
@@ -241,8 +240,6 @@ def discover_creators(
 
 def score_match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lookup-page candidate scored by a model learned from the registry's links."""
-    from creatorlake.operators import scoring
-
     inputs = Inputs(spark, tables_dir)
     captures = inputs.captures
     candidates = scoring.candidate_table(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlake import schemas
-from creatorlake.operators import clusters, constraints, health, registry, stored
+from creatorlake.operators import clusters, constraints, health, history, registry, stored
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs
 from creatorlake.sources.store import TableStore, warehouse_root
 
@@ -188,6 +188,4 @@ def ensure_tables(spark: SparkSession, tables_dir: str, store: TableStore | None
 
 def follower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follower count of every profile at every usable capture, per platform."""
-    from creatorlake.operators import history
-
     return history.follower_history(Inputs(spark, tables_dir).captures)
