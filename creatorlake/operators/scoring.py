@@ -14,7 +14,6 @@ never saw.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -108,11 +107,42 @@ def score_candidates(candidates: DataFrame, registry: DataFrame) -> tuple[DataFr
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
     scored = model.transform(assembler.transform(data))
     scored = scored.withColumn("score", vector_to_array("probability")[1])
-    test = scored.filter(F.col("label").isNotNull() & F.col("held_out"))
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    auc = held_out_auc(scored.filter(F.col("label").isNotNull() & F.col("held_out")))
     out = scored.select(
         "platform", "key", "pos", "candidate", "label", "held_out", F.col("score").cast("double")
     )
     return out, auc
+
+
+AUC_BINS = 100_000
+
+
+def held_out_auc(scored: DataFrame, bins: int = AUC_BINS) -> float | None:
+    """ROC AUC of ``score`` against ``label`` from a score histogram.
+
+    Scores are cut into ``bins`` equal-width bins and only the per-bin counts
+    of positives and negatives reach the driver (at most ``bins`` rows), so the
+    cost does not grow with the number of candidates. Pairs within one bin
+    count as ties (half), which bounds the error by the bin width.
+    """
+    hist = (
+        scored.select(
+            F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("b"),
+            F.col("label"),
+        )
+        .groupBy("b")
+        .agg(
+            F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos"),
+            F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).alias("neg"),
+        )
+        .collect()
+    )
+    n_pos = sum(r["pos"] for r in hist)
+    n_neg = sum(r["neg"] for r in hist)
+    if n_pos == 0 or n_neg == 0:
+        return None
+    wins, negatives_below = 0.0, 0
+    for r in sorted(hist, key=lambda r: r["b"]):
+        wins += r["pos"] * (negatives_below + 0.5 * r["neg"])
+        negatives_below += r["neg"]
+    return wins / (n_pos * n_neg)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake import schemas
@@ -48,11 +48,14 @@ def registered(captures: DataFrame, registry: DataFrame, platform: str, kind: st
 
 
 def _stage(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the store and read it back; logs its row count, observed during the write."""
-    seen = Observation(name)
-    path = store.write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    log.info("%s: %s rows staged", name, seen.get["rows"])
-    return store.spark.read.parquet(path)
+    """Write ``df`` once to the store and read it back, logging its row count.
+
+    The count of a written Parquet table comes from the file footers, so it
+    costs no second pass over the data.
+    """
+    staged = store.spark.read.parquet(store.write(name, df))
+    log.info("%s: %s rows staged", name, staged.count())
+    return staged
 
 
 def _merge(store: TableStore, table: str, batch: DataFrame, key: str) -> DataFrame:
@@ -105,11 +108,8 @@ def load_instagram_tables(
     else:
         regd = registered(captures, inputs.registry, "instagram", "instagram_profile")
         batch = instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
-        seen = Observation("instagram_batch")
-        path = store.write("_batch_instagram", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
-        log.info("instagram: %s posts in the batch", seen.get["rows"])
-        posts = spark.read.parquet(path)
-        record["batch"] = path
+        posts = _stage(store, "_batch_instagram", batch)
+        record["batch"] = store.current_path("_batch_instagram")
         if run_key:
             store.write_json("_instagram_run", record)
     users_b, posts_b = instagram.user_batch(posts), instagram.post_batch(posts)

@@ -40,9 +40,8 @@ def sf01(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
 
 
 T0 = dt.datetime(2025, 6, 1)

@@ -79,3 +79,13 @@ def test_follower_history_matches_brute_force(spark, sf001):
         for r in reports.follower_history(spark, sf001).collect()
     }
     assert got == brute_force(sf001)
+
+
+def test_held_out_auc_matches_pairwise_count(spark):
+    from creatorlake.operators.scoring import held_out_auc
+
+    rows = [(0.9, 1.0), (0.8, 0.0), (0.7, 1.0), (0.3, 0.0), (0.2, 1.0), (0.1, 0.0)]
+    pairs = [(p, n) for p, lp in rows if lp == 1.0 for n, ln in rows if ln == 0.0]
+    exact = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in pairs) / len(pairs)
+    df = spark.createDataFrame(rows, "score double, label double")
+    assert abs(held_out_auc(df) - exact) < 1e-9
