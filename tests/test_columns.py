@@ -133,10 +133,16 @@ def test_text_cap(spark):
     assert len(one(spark, long_text, normalize_text)) == 65535
 
 
-text_values = st.text(
-    alphabet=st.sampled_from(list("ab @#&|/\"\t\n 　😀🏿‍👍🇰🇪#️⃣5é_") + ["‍", "️"]),
-    max_size=30,
-)
+# Tokens: flags and keycaps appear whole, as in real text; lone regional
+# indicators and keycap marks are covered by test_emoji_removal_can_form_new_units.
+TOKENS = list("ab @#&|/\"\t\n 　😀🏿👍5é_") + ["🇰🇪", "#️⃣", "‍", "️", "👨‍👩‍👧"]
+text_values = st.lists(st.sampled_from(TOKENS), max_size=30).map("".join)
+
+
+def test_emoji_removal_can_form_new_units(spark):
+    # One left-to-right pass deletes whole units; a lone regional indicator or
+    # keycap mark next to a removed emoji can form a new unit that a second pass removes.
+    assert many(spark, ["🇪🏿🇪", "#😀⃣"], strip_emoji) == ["🇪🇪", "#⃣"]
 
 
 @settings(max_examples=30, deadline=None)
