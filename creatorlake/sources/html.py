@@ -273,33 +273,27 @@ def _map(fn, empty):
     return run
 
 
-@F.pandas_udf(SEARCH_BLOCKS)
-def _search_blocks_udf(bodies: pd.Series) -> pd.Series:
+def _search_blocks_batch(bodies: pd.Series) -> pd.Series:
     return _map(search_blocks, list)(bodies)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _youtube_links_udf(bodies: pd.Series) -> pd.Series:
+def _youtube_links_batch(bodies: pd.Series) -> pd.Series:
     return _map(lambda b: links_with_prefix(b, "https://www.youtube.com/@"), list)(bodies)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _tiktok_links_udf(bodies: pd.Series) -> pd.Series:
+def _tiktok_links_batch(bodies: pd.Series) -> pd.Series:
     return _map(lambda b: links_with_prefix(b, "https://www.tiktok.com/@"), list)(bodies)
 
 
-@F.pandas_udf(T.StringType())
-def _fallback_link_udf(bodies: pd.Series) -> pd.Series:
+def _fallback_link_batch(bodies: pd.Series) -> pd.Series:
     return _map(fallback_link, lambda: None)(bodies)
 
 
-@F.pandas_udf(T.StringType())
-def _first_at_span_udf(bodies: pd.Series) -> pd.Series:
+def _first_at_span_batch(bodies: pd.Series) -> pd.Series:
     return _map(first_at_span, lambda: None)(bodies)
 
 
-@F.pandas_udf(TIKTOK_PROFILE)
-def _tiktok_profile_udf(bodies: pd.Series) -> pd.DataFrame:
+def _tiktok_profile_batch(bodies: pd.Series) -> pd.DataFrame:
     rows = [
         tiktok_profile(b)
         if b is not None
@@ -309,6 +303,20 @@ def _tiktok_profile_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["followers_text", "likes_text", "bio", "videos"])
 
 
+def _page_udf(fn, return_type):
+    # Marked non-deterministic only so the optimizer never copies the call into
+    # both a filter and a projection: each page is then parsed exactly once.
+    return F.pandas_udf(fn, return_type).asNondeterministic()
+
+
+_search_blocks_udf = _page_udf(_search_blocks_batch, SEARCH_BLOCKS)
+_youtube_links_udf = _page_udf(_youtube_links_batch, T.ArrayType(T.StringType()))
+_tiktok_links_udf = _page_udf(_tiktok_links_batch, T.ArrayType(T.StringType()))
+_fallback_link_udf = _page_udf(_fallback_link_batch, T.StringType())
+_first_at_span_udf = _page_udf(_first_at_span_batch, T.StringType())
+_tiktok_profile_udf = _page_udf(_tiktok_profile_batch, TIKTOK_PROFILE)
+
+
 def search_blocks_col(body: Column) -> Column:
     """array<struct<url, follower_text>> of result blocks, in document order."""
     return _search_blocks_udf(body)

@@ -51,3 +51,10 @@ def test_capture_scans_are_pruned(spark, sf001, job):
     assert scans
     for scan in scans:
         assert "PushedFilters: [" in scan and "kind" in scan.split("PushedFilters:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize(
+    "job", [discovery.x_candidates, discovery.youtube_fallback_candidates, extracts.tiktok_profiles]
+)
+def test_each_page_is_parsed_once(spark, sf001, job):
+    assert plan_of(job(spark, sf001)).count("ArrowEvalPython (") == 1
