@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of input tables and write its result as Parquet.
 
-    spark-submit --py-files creatorlake.zip -m creatorlake qualified_creators \\
+    spark-submit --py-files creatorlake.zip creatorlake/cli.py qualified_creators \\
         hdfs:///data/creators hdfs:///out/qualified --as-of 2026-01-01T00:00:00
 
 (or ``python -m creatorlake …`` with a local Spark). Jobs are looked up by name
