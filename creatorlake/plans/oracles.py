@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``sql/<job>.sql`` file computes the job's result directly from the input
 tables, registered as views under their table names. Tests run both and
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     folder = resources.files("creatorlake.plans") / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

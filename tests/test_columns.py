@@ -64,9 +64,12 @@ LINKS = [
 ]
 
 
+def profile_handle(c):
+    return F.when(H.is_instagram_profile(c), H.instagram_segment(c))
+
+
 def test_profile_links(spark):
-    expr = lambda c: F.when(H.is_instagram_profile(c), H.instagram_segment(c))
-    assert many(spark, [u for u, _ in LINKS], expr) == [h for _, h in LINKS]
+    assert many(spark, [u for u, _ in LINKS], profile_handle) == [h for _, h in LINKS]
 
 
 def test_handle_dialects(spark):
