@@ -3,8 +3,8 @@
 A lookup page is fetched per discovered Instagram handle and is compared
 only with that handle, so every match here is an equi-join on the page key
 plus a residual predicate, never an all-pairs comparison. "First" means the
-smallest position on the page, chosen with ``min_by`` in a partially
-aggregated group-by.
+smallest position on the page, chosen with ``min`` over ``(pos, …)`` structs
+in a partially aggregated group-by.
 """
 
 from __future__ import annotations
