@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creatorlake.llm.common import fold, read, saved
 
@@ -65,7 +66,7 @@ def document_statistics(text: str) -> np.ndarray:
     )
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _statistics(texts: pd.Series) -> pd.Series:
     return texts.map(document_statistics)
 
