@@ -1,12 +1,7 @@
-"""Connected components of registry rows that share a normalised handle.
+"""Registry rows of one creator: rows that share a normalised handle, transitively.
 
-Rows are linked through handle nodes ``(platform, handle)`` rather than
-through row pairs, so a handle held by a million rows costs a million edges,
-not a trillion. Components are found by min-label propagation over this
-bipartite graph: a handle takes the smallest label of its rows, a row takes
-the smallest label of its handles, until no label changes. Each round is two
-partially aggregated group-bys; lineage is cut with ``checkpoint()`` into
-the session's checkpoint directory so long chains do not grow the plan.
+A row is linked to the first row holding the same handle on the same platform, not
+to every such row, so a handle held by a million rows costs a million links.
 """
 
 from __future__ import annotations
@@ -14,39 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorlake.operators.components import connected_components
 from creatorlake.operators.registry import platform_handles
-from creatorlake.sources.store import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
 
 
 def identity_clusters(registry: DataFrame) -> DataFrame:
     """id, cluster_id (smallest id in the cluster), cluster_size."""
-    ensure_checkpoint_dir(registry.sparkSession)
-    edges = (
-        platform_handles(registry)
-        .select("id", F.concat_ws("\u0000", "platform", "handle").alias("node"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = registry.select("id", F.col("id").alias("label")).distinct()
-    for _ in range(MAX_ROUNDS):
-        node_label = edges.join(labels, "id").groupBy("node").agg(F.min("label").alias("nl"))
-        offered = edges.join(node_label, "node").groupBy("id").agg(F.min("nl").alias("offer"))
-        updated = (
-            labels.join(offered, "id", "left")
-            .select(
-                "id",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    held = platform_handles(registry).select("id", "platform", "handle")
+    first = held.groupBy("platform", "handle").agg(F.min("id").alias("first"))
+    links = held.join(first, ["platform", "handle"]).select("id", "first")
+    found = connected_components(links, "id", "first").withColumnRenamed("node", "id")
+    labels = registry.select("id").distinct().join(found, "id", "left")
+    labels = labels.select("id", F.coalesce("component", "id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
