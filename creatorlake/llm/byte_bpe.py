@@ -154,7 +154,23 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     )
 
 
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The default rank file in a folder; the folder defaults to the one in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def encoded_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, ``tokens``, ``n_tokens`` and ``exact``, whether the tokens decode to the very text."""
+    encode, decode = encoder(docs.sparkSession, ranks), decoder(docs.sparkSession, ranks)
+    encoded = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc"), encode(F.col("text")).alias("tokens"))
+    return encoded.select(
+        "doc_id",
+        "tokens",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        (F.crc32(decode(F.col("tokens"))) == F.col("crc")).alias("exact"),
+    )
+
+
 def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; see ``token_digests``."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return token_digests(read(spark, tables_dir, "documents", "doc_id", "text"), ranks)
+    return token_digests(read(spark, tables_dir, "documents", "doc_id", "text"), read_ranks(rank_file(tokenizer_dir)))
