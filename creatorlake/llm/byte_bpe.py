@@ -17,8 +17,9 @@ import base64
 import os
 import uuid
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
@@ -29,8 +30,12 @@ from creatorlake.llm.common import read
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pieces remembered by one Python worker, about 60 MB; further new pieces are merged each time.
-REMEMBERED_PIECES = 400_000
+# Pieces remembered by one Python worker, about 150 MB.
+REMEMBERED_PIECES = 800_000
+# Pieces up to this many bytes are merged together, so many at once.
+SHORT = 64
+SHORT_AT_ONCE = 8_192
+GROUP_CHARS = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,22 +95,119 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class ShortPieces:
+    """The same merges for many short pieces at once: one tree a row, one merge a step in every row."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.byte_ids = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)])
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self.pairs, self.pair_ranks = np.array([*pairs, (NONE, 0)]).T.copy()
+
+    def leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:
+        """Rank and position of pairs of adjacent token ids as one number; ``NONE`` if they don't merge."""
+        wanted = left << 32 | right
+        found = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[found] == wanted, self.pair_ranks[found] << levels | at, NONE)
+
+    def merge(self, pieces: Sequence[bytes], levels: int) -> list[bytes]:
+        """Packed token ids of pieces of at most ``2**levels`` bytes."""
+        width, places = 1 << levels, np.arange(1 << levels)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        raw = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(-1, width)
+        # One column more than bytes, so that the end of a piece is a place too.
+        ids = np.pad(self.byte_ids[raw], ((0, 0), (0, 1)))
+        after = np.tile(np.arange(1, width + 2), (len(pieces), 1))
+        before = after - 2
+        alive = places < lengths[:, None]
+        tree = np.full((len(pieces), 2 * width), NONE)
+        pair = places + 1 < lengths[:, None]
+        tree[:, width:] = np.where(pair, self.leaf(ids[:, :-1], ids[:, 1:], places, levels), NONE)
+        for level in range(levels - 1, -1, -1):
+            size = 1 << level
+            tree[:, size : 2 * size] = tree[:, 2 * size : 4 * size].reshape(-1, size, 2).min(axis=2)
+        rows = np.flatnonzero(tree[:, 1] < NONE)
+        while len(rows):
+            least = tree[rows, 1]
+            at = least & (width - 1)
+            gone = after[rows, at]
+            end = after[rows, gone]
+            ids[rows, at] = new = least >> levels
+            after[rows, at] = end
+            before[rows, end] = at
+            alive[rows, gone] = False
+            tree[rows, width + gone] = NONE
+            tree[rows, width + at] = np.where(end < lengths[rows], self.leaf(new, ids[rows, end], at, levels), NONE)
+            first = before[rows, at]
+            has = first >= 0
+            tree[rows[has], width + first[has]] = self.leaf(ids[rows[has], first[has]], new[has], first[has], levels)
+            changed = np.concatenate([rows, rows, rows[has]])
+            node = np.concatenate([gone, at, first[has]]) + width
+            for _ in range(levels):
+                node >>= 1
+                tree[changed, node] = np.minimum(tree[changed, 2 * node], tree[changed, 2 * node + 1])
+            rows = rows[tree[rows, 1] < NONE]
+        packed = ids[:, :-1][alive].astype("<u4").tobytes()
+        ends = (4 * alive.sum(axis=1).cumsum()).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class Encoder(dict):
-    """Piece to packed token ids, filled as pieces are met."""
+    """Piece to packed token ids. A new piece gets an empty value at first, filled with many others at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.short = ShortPieces(ranks)
         self.pieces = regex.compile(SPLIT).findall
+        self.new: list[str] = []
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", merge(piece.encode(), self.ranks)).tobytes()
-        if len(self) < REMEMBERED_PIECES:
-            self[piece] = packed
+    def __missing__(self, piece: str) -> bytearray:
+        self.new.append(piece)
+        self[piece] = packed = bytearray()
         return packed
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text or "")))
+    def fill(self) -> None:
+        """Merge all new pieces."""
+        by_levels: dict[int, list[tuple[bytes, bytearray]]] = {}
+        for piece in self.new:
+            raw = piece.encode()
+            if raw not in self.ranks and len(raw) <= SHORT:
+                by_levels.setdefault((len(raw) - 1).bit_length(), []).append((raw, self[piece]))
+            else:
+                self[piece][:] = array("I", merge(raw, self.ranks)).tobytes()
+        for levels, short in by_levels.items():
+            for start in range(0, len(short), SHORT_AT_ONCE):
+                raws, packed = zip(*short[start : start + SHORT_AT_ONCE])
+                for place, ids in zip(packed, self.short.merge(raws, levels)):
+                    place[:] = ids
+        self.new.clear()
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Packed token ids of whole texts, read in groups of about ``GROUP_CHARS`` characters."""
+        out: list[bytes] = []
+        group: list[list[bytearray]] = []
+        chars = 0
+
+        def flush() -> None:
+            self.fill()
+            out.extend(map(b"".join, group))
+            group.clear()
+            if len(self) > REMEMBERED_PIECES:
+                self.clear()
+
+        for text in texts:
+            group.append(list(map(self.__getitem__, self.pieces(text))))
+            chars += len(text)
+            if chars > GROUP_CHARS:
+                flush()
+                chars = 0
+        flush()
+        return out
 
 
 _encoders: dict[str, Encoder] = {}
@@ -125,7 +227,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column],
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_own_encoder(name, shared).encode)
+        return pd.Series(_own_encoder(name, shared).encode(texts), dtype=object)
 
     return lambda text: encode(F.coalesce(text, F.lit("")))
 

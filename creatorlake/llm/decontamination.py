@@ -3,14 +3,15 @@
 A seed is a fixed mask over consecutive words that ignores some places, so a passage
 is still found when words at ignored places were replaced. Seeds of all documents
 meet those of the benchmark in a hash join. Around each hit the item is laid over
-the document and the words in place are counted: a document is contaminated if it
-holds at least ``MIN_SHARE`` of an item's words in place.
+the document: a document is contaminated if at least ``MIN_SHARE`` of the item's words
+within ``REACH`` of the seed are in place.
 
 Only benchmark seeds are broadcast, in blocks of at most ``BLOCK_WORDS`` words of
-benchmark text; a larger benchmark means more passes over the documents, not a
-larger broadcast. Document texts are never shuffled. Words are lower-case runs of
-letters and digits. Items under ``MIN_WORDS`` words occur in ordinary text and are
-not searched for; null texts hold nothing. Everything is built-in column functions.
+benchmark text or about 70 MB; a larger benchmark means more passes over the
+documents, not a larger broadcast. Document texts are never shuffled. Words are
+lower-case runs of letters and digits. Items under ``MIN_WORDS`` words occur in
+ordinary text and are not searched for; null texts hold nothing. Everything is
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from creatorlake.llm.common import read
 MASKS = ("1110111", "11011011", "10111101")
 MIN_WORDS = 8
 MIN_SHARE = 0.5
-BLOCK_WORDS = 200_000
+REACH = 24
+BLOCK_WORDS = 50_000
 
 
 def _word_hashes(text: Column) -> Column:
@@ -50,42 +52,65 @@ def _seeded(texts: DataFrame, *keep: str) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``start`` (word offset of the item's first word), ``n_matched``, ``n_item_words``."""
+    """Where items lie in documents: ``doc_id``, ``item_id``, ``start``, ``n_matched`` and ``n_compared``.
+
+    ``start`` is the word of the document at which the item begins, or would begin
+    if its first words are missing; the counts are those of the best hit.
+    """
     long_enough = F.size("hashes") >= MIN_WORDS
     texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes")).filter(long_enough)
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).filter(long_enough).distinct()
     total = items.agg(F.sum(F.size("hashes"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS) or 1
+    first = F.greatest(F.col("at") - REACH, F.lit(0))
     found = []
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block)
-        seeds = _seeded(part, "item_id").select("seed", "item_id", F.col("at").alias("item_at"))
-        own = part.select("item_id", F.col("hashes").alias("item"))
+        seeds = _seeded(part, "item_id").select(
+            "seed",
+            "item_id",
+            F.col("at").alias("item_at"),
+            (F.col("at") - first).alias("before"),
+            F.slice("hashes", first + 1, F.col("at") - first + REACH + 1).alias("around"),
+        )
+        # Only the words near the seed leave the join: a long text must not be copied for each hit.
+        left = F.col("at") - F.col("before")
+        near = F.slice("hashes", F.greatest(left, F.lit(0)) + 1, F.size("around"))
         found.append(
             _seeded(texts, "doc_id")
             .join(F.broadcast(seeds), "seed")
-            .withColumn("start", F.col("at") - F.col("item_at"))
-            .join(F.broadcast(own), "item_id")
-            .select("doc_id", "item_id", "start", F.size("item").alias("n_item_words"), _in_place().alias("n_matched"))
-            .filter(F.col("n_matched") >= MIN_SHARE * F.col("n_item_words"))
+            .select(
+                "doc_id",
+                "item_id",
+                (F.col("at") - F.col("item_at")).alias("start"),
+                "around",
+                near.alias("near"),
+                F.greatest(-left, F.lit(0)).alias("missing"),
+            )
+            .select("doc_id", "item_id", "start", _in_place().alias("n_matched"), F.size("around").alias("n_compared"))
         )
-    best = F.max(F.struct("n_matched", (-F.col("start")).alias("back"), "n_item_words")).alias("best")
+    share = F.col("n_matched") / F.col("n_compared")
+    best = F.max(F.struct(share.alias("share"), "n_matched", (-F.col("start")).alias("back"), "n_compared")).alias("best")
     return (
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "item_id")
         .agg(best)
-        .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_matched", "best.n_item_words")
+        .filter(F.col("best.share") >= MIN_SHARE)
+        .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_matched", "best.n_compared")
     )
 
 
 def _in_place() -> Column:
-    """How many words of ``item`` the document has at the same place, the item starting at word ``start``."""
+    """How many of the item's words ``around`` the seed are at the same place ``near`` it in the document.
+
+    The first ``missing`` of them would lie before the document's first word.
+    """
 
     def same(word: Column, i: Column) -> Column:
-        at = F.col("start") + i
-        return (at >= 0) & F.coalesce(F.get("hashes", at) == word, F.lit(False))
+        at = i - F.col("missing")
+        return (at >= 0) & (at < F.size("near")) & F.coalesce(F.get("near", at) == word, F.lit(False))
 
-    return F.size(F.filter("item", same))
+    return F.size(F.filter("around", same))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -215,12 +215,12 @@ def main_text(html: str) -> str:
 
 @F.pandas_udf(T.StringType())
 def extract(pages: pd.Series) -> pd.Series:
-    """The main text of whole HTML pages."""
-    return pages.map(main_text)
+    """The main text of whole HTML pages; a null page counts as empty."""
+    return pages.fillna("").map(main_text)
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     pages = read(spark, tables_dir, "pages", "page_id", "url", "html")
-    texts = pages.select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))
+    texts = pages.select("page_id", "url", extract("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
