@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creatorlake.functions.text import strip_edges
+from creatorlake.functions.text import WHITESPACE, strip_edges
 
 PLATFORMS = ("instagram", "youtube", "tiktok", "x")
 
@@ -20,10 +20,10 @@ NON_PROFILE_SEGMENTS = ("p", "explore", "reel", "tv")
 
 
 def normalize_handle(c: Column, platform: str = "instagram") -> Column:
-    """Trim Unicode white space and lower-case; X handles also lose leading '@'."""
+    """Trim Unicode white space and lower-case; X handles also lose leading '@', and space after it."""
     out = F.lower(strip_edges(c))
     if platform == "x":
-        out = F.regexp_replace(out, "^@+", "")
+        out = F.regexp_replace(out, f"^[@{WHITESPACE}]+", "")
     return out
 
 

@@ -8,61 +8,48 @@ whole-stage code generation with no Python in the hot path.
 from __future__ import annotations
 
 import functools
-import unicodedata
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus U+001C-001F: the characters Python's str.strip()
-# and str.split() treat as white space. Java's \s is ASCII-only, so the class
-# is spelled out.
+# Unicode White_Space. Java's \s is ASCII-only, so the class is spelled out.
 WHITESPACE = (
-    r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
+    r"\t\n\x0B\f\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# What free text is normalised by: also the separators U+001C-001F.
+TEXT_SPACE = WHITESPACE + r"\x1C-\x1F"
+
 # A word character as Python's Unicode-aware \w sees it: letters, digits, '_'.
 WORD = r"\p{L}\p{N}_"
 
 MAX_TEXT_CHARS = 65_535
 
 
-def _ranges(code_points: list[int]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for cp in code_points:
-        if out and out[-1][1] == cp - 1:
-            out[-1] = (out[-1][0], cp)
-        else:
-            out.append((cp, cp))
-    return out
-
-
-def _hex(cp: int) -> str:
-    return "\\x{%X}" % cp
+# Code points with the Emoji property in Unicode 15.1, as hexadecimal numbers and ranges, without
+# the keycap bases and the regional indicators: those count only inside keycap and flag sequences.
+EMOJI = """
+A9 AE 203C 2049 2122 2139 2194-2199 21A9-21AA 231A-231B 2328 23CF 23E9-23F3 23F8-23FA 24C2 25AA-25AB
+25B6 25C0 25FB-25FE 2600-2604 260E 2611 2614-2615 2618 261D 2620 2622-2623 2626 262A 262E-262F
+2638-263A 2640 2642 2648-2653 265F-2660 2663 2665-2666 2668 267B 267E-267F 2692-2697 2699 269B-269C
+26A0-26A1 26A7 26AA-26AB 26B0-26B1 26BD-26BE 26C4-26C5 26C8 26CE-26CF 26D1 26D3-26D4 26E9-26EA
+26F0-26F5 26F7-26FA 26FD 2702 2705 2708-270D 270F 2712 2714 2716 271D 2721 2728 2733-2734 2744 2747
+274C 274E 2753-2755 2757 2763-2764 2795-2797 27A1 27B0 27BF 2934-2935 2B05-2B07 2B1B-2B1C 2B50 2B55
+3030 303D 3297 3299 1F004 1F0CF 1F170-1F171 1F17E-1F17F 1F18E 1F191-1F19A 1F201-1F202 1F21A 1F22F
+1F232-1F23A 1F250-1F251 1F300-1F321 1F324-1F393 1F396-1F397 1F399-1F39B 1F39E-1F3F0 1F3F3-1F3F5
+1F3F7-1F4FD 1F4FF-1F53D 1F549-1F54E 1F550-1F567 1F56F-1F570 1F573-1F57A 1F587 1F58A-1F58D 1F590
+1F595-1F596 1F5A4-1F5A5 1F5A8 1F5B1-1F5B2 1F5BC 1F5C2-1F5C4 1F5D1-1F5D3 1F5DC-1F5DE 1F5E1 1F5E3
+1F5E8 1F5EF 1F5F3 1F5FA-1F64F 1F680-1F6C5 1F6CB-1F6D2 1F6D5-1F6D7 1F6DC-1F6E5 1F6E9 1F6EB-1F6EC
+1F6F0 1F6F3-1F6FC 1F7E0-1F7EB 1F7F0 1F90C-1F93A 1F93C-1F945 1F947-1F9FF 1FA70-1FA7C 1FA80-1FA88
+1FA90-1FABD 1FABF-1FAC5 1FACE-1FADB 1FAE0-1FAE8 1FAF0-1FAF8
+"""
 
 
-@functools.lru_cache(maxsize=1)
 def emoji_class() -> str:
-    """Character class of emoji characters, built from the Unicode ``Emoji`` property.
-
-    The class is derived by rule rather than checked in: every code point the
-    ``regex`` package reports as ``Emoji`` that is assigned in Unicode 15.1
-    (the database of this Python's ``unicodedata``), minus the keycap bases
-    ``#``, ``*``, ``0-9`` and the regional indicators, which only count as
-    emoji inside keycap and flag sequences.
-    """
-    import regex
-
-    probe = regex.compile(r"\p{Emoji}")
-    keep = []
-    for cp in range(0x110000):
-        ch = chr(cp)
-        if ch in "#*0123456789" or 0x1F1E6 <= cp <= 0x1F1FF:
-            continue
-        if probe.match(ch) and unicodedata.category(ch) != "Cn":
-            keep.append(cp)
-    parts = [_hex(a) if a == b else f"{_hex(a)}-{_hex(b)}" for a, b in _ranges(keep)]
-    return "[" + "".join(parts) + "]"
+    """Character class of the emoji characters."""
+    return "[" + "".join(re.sub("[0-9A-F]+", lambda m: "\\x{%s}" % m[0], part) for part in EMOJI.split()) + "]"
 
 
 @functools.lru_cache(maxsize=1)
@@ -79,18 +66,14 @@ def emoji_pattern() -> str:
     return f"{keycap}|{flag}|{em}(?:\\x{{200D}}{em})*"
 
 
-def strip_edges(c: Column) -> Column:
+def strip_edges(c: Column, space: str = WHITESPACE) -> Column:
     """Remove leading and trailing white space (Unicode, not only spaces)."""
-    return F.regexp_replace(c, f"^[{WHITESPACE}]+|[{WHITESPACE}]+\\z", "")
-
-
-def collapse_whitespace(c: Column) -> Column:
-    return F.regexp_replace(c, f"[{WHITESPACE}]+", " ")
+    return F.regexp_replace(c, f"^[{space}]+|[{space}]+\\z", "")
 
 
 def normalize_text(c: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
     """Null to '', strip edges, collapse white-space runs to one space, cap length."""
-    cleaned = collapse_whitespace(strip_edges(F.coalesce(c, F.lit(""))))
+    cleaned = F.regexp_replace(strip_edges(F.coalesce(c, F.lit("")), TEXT_SPACE), f"[{TEXT_SPACE}]+", " ")
     return F.substring(cleaned, 1, max_chars)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A fraction of any length; microseconds are kept.
+_FRACTION = r"(?:(\.\d{1,6})\d*)?"
 _DATE_TIME = r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})"
 
 
@@ -19,7 +21,7 @@ def _local(c: Column, pattern: str) -> Column:
 
 def parse_iso_offset(c: Column) -> Column:
     """ISO-8601 with optional fraction and 'Z', '±HH:MM' or '±HHMM' (Instagram)."""
-    pattern = "^" + _DATE_TIME + r"(\.\d{1,6})?(Z|([+-])(\d{2}):?(\d{2}))$"
+    pattern = "^" + _DATE_TIME + _FRACTION + r"(Z|([+-])([01]\d|2[0-3]):?([0-5]\d))\z"
     ok = c.rlike(pattern)
     local = F.concat(
         F.regexp_extract(c, pattern, 1), F.regexp_extract(c, pattern, 2)
@@ -38,12 +40,12 @@ def parse_iso_offset(c: Column) -> Column:
 
 def parse_strict_utc(c: Column) -> Column:
     """Exactly 'YYYY-MM-DDTHH:MM:SSZ' (YouTube video publish times)."""
-    pattern = "^" + _DATE_TIME + "Z$"
+    pattern = "^" + _DATE_TIME + r"Z\z"
     return F.when(c.rlike(pattern), _local(c, pattern).try_cast("timestamp_ntz"))
 
 
 def parse_utc_fraction(c: Column) -> Column:
     """'YYYY-MM-DDTHH:MM:SS[.fraction]Z' (YouTube channels, X users and tweets)."""
-    pattern = "^" + _DATE_TIME + r"(\.\d{1,6})?Z$"
+    pattern = "^" + _DATE_TIME + _FRACTION + r"Z\z"
     local = F.concat(F.regexp_extract(c, pattern, 1), F.regexp_extract(c, pattern, 2))
     return F.when(c.rlike(pattern), local.try_cast("timestamp_ntz"))

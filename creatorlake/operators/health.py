@@ -89,20 +89,24 @@ def missing_captures(requests: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+ID_RANGES = 4096
+
+
 def capture_status_summary(captures: DataFrame) -> DataFrame:
     """Per kind: rows, distinct captures, usable, failed, no response, repeated rows, late.
 
     A capture is late when some capture of any kind with a smaller id was
     fetched later (see ``late_captures``).
     """
-    distinct = cap.distinct_captures(captures).select(
-        "capture_id", "kind", "fetched_at", "http_status", "body"
-    )
+    # Only whether there is a body matters; bodies themselves stay out of the shuffle.
+    distinct = captures.select(
+        "capture_id", "kind", "fetched_at", "http_status", F.col("body").isNotNull().alias("has_body")
+    ).dropDuplicates(["capture_id"])
     late = late_captures(distinct.select("capture_id", "fetched_at"))
     per_capture = distinct.join(late, "capture_id", "left")
     stats = per_capture.groupBy("kind").agg(
         F.count(F.lit(1)).alias("captures"),
-        F.count(F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), 1)).alias(
+        F.count(F.when((F.col("http_status") == 200) & F.col("has_body"), 1)).alias(
             "usable"
         ),
         F.count(F.when(F.col("http_status").isNotNull() & (F.col("http_status") != 200), 1)).alias(
@@ -128,19 +132,15 @@ def late_captures(ids: DataFrame) -> DataFrame:
     """capture_id, is_late: whether any smaller capture id has a later fetched_at.
 
     That is a running maximum of fetched_at in capture-id order. A single
-    ordered window would pull every row into one task, so the ids are cut
-    into ranges at approximate quantiles (a few numbers reach the driver),
-    each range keeps its own running maximum in a window partitioned by
-    range, and the maximum of all earlier ranges comes from a per-range
-    aggregate small enough to broadcast (one row per range).
+    ordered window would pull every row into one task, so the ids, which are
+    arrival numbers, are cut into ``ID_RANGES`` ranges of equal width between the
+    least and the largest. Each range keeps its own running maximum, and the
+    maximum of all earlier ranges comes from a broadcast of one row per range.
     """
-    n_ranges = max(8, 2 * ids.rdd.getNumPartitions())
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    edges = sorted(set(int(q) for q in ids.approxQuantile("capture_id", probs, 0.001)))
-    rng = F.lit(len(edges))
-    for i, edge in reversed(list(enumerate(edges))):
-        rng = F.when(F.col("capture_id") <= F.lit(edge), F.lit(i)).otherwise(rng)
-    ranged = ids.withColumn("rng", rng)
+    bounds = ids.agg(F.min("capture_id").alias("low"), F.max("capture_id").alias("high")).first()
+    low, high = bounds["low"] or 0, bounds["high"] or 0
+    width = (high - low) // ID_RANGES + 1
+    ranged = ids.withColumn("rng", F.floor((F.col("capture_id") - low) / width))
     w = Window.partitionBy("rng").orderBy("capture_id").rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("prev_max", F.max("fetched_at").over(w))
     range_max = ranged.groupBy("rng").agg(F.max("fetched_at").alias("rmax"))

@@ -132,7 +132,8 @@ def read_handles_csv(lines: DataFrame) -> DataFrame:
     raw = F.col("line")
     # A quoted first field runs to the matching quote; "" inside stands for one quote.
     # Text after the closing quote, up to the next comma, still belongs to the field.
-    pattern = r'^"((?:[^"]|"")*)"?([^,]*)'
+    # Possessive repeats: nothing is kept for backtracking, so a field may have any length.
+    pattern = r'^"((?:[^"]++|"")*+)"?([^,]*+)'
     quoted = F.concat(
         F.regexp_replace(F.regexp_extract(raw, pattern, 1), '""', '"'),
         F.regexp_extract(raw, pattern, 2),

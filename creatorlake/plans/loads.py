@@ -93,13 +93,15 @@ def load_instagram_tables(
 ) -> LoadResult:
     """Instagram load; ``tables`` limits which stored tables are written (users first).
 
-    With ``run_key``, a record of completed writes is kept in the store
+    With ``run_key``, which stands for the inputs as they are now, a record of completed writes is kept in the store
     (``_instagram_run``): a rerun under the same key reuses the staged batch
     and skips tables that the earlier, interrupted run already committed.
     """
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures if captures is None else captures
+    if run_key:
+        run_key = f"{run_key}|{_state(captures)}|{_state(inputs.registry)}"
     record = store.read_json("_instagram_run") if run_key else None
     if record is None or record.get("run") != run_key:
         record = {"run": run_key, "done": [], "batch": None}
@@ -131,6 +133,12 @@ def load_instagram_tables(
     )
 
 
+def _state(table: DataFrame) -> str:
+    """Changes when rows of the table do; captured bodies never change under one id, so they aren't read."""
+    columns = [c for c in table.columns if c != "body"]
+    return ":".join(map(str, table.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns)), F.sum(F.hash(*columns).cast("long"))).first()))
+
+
 def run_key_for(tables_dir: str, as_of: dt.datetime, *params) -> str:
     """Identity of one load run: the same inputs and parameters give the same key."""
     return "|".join(str(p) for p in (tables_dir, as_of.isoformat(), *params))
@@ -399,22 +407,25 @@ def load_all_platforms(
 ) -> DataFrame:
     """Run the four loads over one capture table; row count per stored table afterwards.
 
-    Loads are independent: a failing platform is logged and the others are
-    still written.
+    Loads are independent: if one fails, the others are still written, and then
+    the failures are raised together.
     """
     store = _store(spark, tables_dir, store)
-    results: dict[str, LoadResult] = {}
     jobs = {
         "instagram": lambda: load_instagram_tables(spark, tables_dir, as_of, store=store),
         "tiktok": lambda: load_tiktok_tables(spark, tables_dir, store=store),
         "youtube": lambda: load_youtube_tables(spark, tables_dir, as_of, store=store),
         "x": lambda: load_x_tables(spark, tables_dir, store=store),
     }
+    failures: list[Exception] = []
     for platform, job in jobs.items():
         try:
-            results[platform] = job()
-        except Exception:
-            log.exception("%s load failed; other platforms continue", platform)
+            job()
+        except Exception as error:
+            error.add_note(f"in the {platform} load")
+            failures.append(error)
+    if failures:
+        raise ExceptionGroup("some platforms were not loaded", failures)
     tables = [
         "insta_user_data",
         "insta_post_data",

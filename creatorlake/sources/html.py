@@ -7,9 +7,10 @@ UDFs return raw strings only; every later step (filters, parsing of counts,
 handle extraction, joins) is a native Spark expression.
 
 Tree building follows what a browser does for the cases captured pages show:
-script and style content and comments produce no elements, entities are
-decoded, void elements have no children, an open ``p`` closes before a block
-element, ``a`` and ``li`` do not nest, and unclosed tags close at the end.
+script and style content and comments produce no elements, nor does the text of a title or text area;
+entities are decoded, void elements have no children, an open ``p`` closes before
+a block element, links do not nest, a list item closes the one before it in the
+same list, stray end tags are ignored, and unclosed tags close at the end.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ CLOSES_P = frozenset(
         "pre section table ul dd dt"
     ).split()
 )
+# Elements that hold text only, whatever looks like a tag in it.
+TEXT_ONLY = frozenset(("title", "textarea"))
+# An end tag doesn't reach across these; that of an inline element across no block.
+SCOPES = frozenset("table td th caption template object".split())
+BLOCKS = CLOSES_P | SCOPES | frozenset("body tbody tfoot thead tr html".split())
+LISTS = frozenset(("ul", "ol", "menu"))
 RAW_TEXT = frozenset(("script", "style"))
 
 # Ship this module's code with the UDFs, so executors need no install of the package.
@@ -104,17 +111,27 @@ class _TreeBuilder(HTMLParser):
     def _open(self, tag: str) -> bool:
         return any(e.tag == tag for e in self.stack[1:])
 
-    def _close(self, tag: str) -> None:
+    def _close(self, tag: str, barriers: frozenset = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if self.stack[i].tag in barriers:
+                return
+
+    def parse_html_declaration(self, i):
+        """Odd declarations such as ``<![if]>`` are comments, as in browsers."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P and self._open("p"):
             self._close("p")
-        if tag in ("a", "li") and self._open(tag):
+        if tag == "a":
             self._close(tag)
+        elif tag == "li":
+            self._close(tag, LISTS)
         parent = self.stack[-1]
         amap: dict = {}
         for k, v in attrs:
@@ -123,13 +140,15 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(el)
         if tag not in VOID:
             self.stack.append(el)
+        if tag in TEXT_ONLY:
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         # Browsers ignore the self-closing flag on non-void elements.
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        self._close(tag)
+        self._close(tag, SCOPES - {tag} if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
         children = self.stack[-1].children
@@ -141,11 +160,8 @@ class _TreeBuilder(HTMLParser):
 
 def parse_html(body: str) -> Element:
     builder = _TreeBuilder()
-    try:
-        builder.feed(body)
-        builder.close()
-    except Exception:  # malformed markup: keep what was built so far
-        pass
+    builder.feed(body)
+    builder.close()
     return builder.root
 
 
