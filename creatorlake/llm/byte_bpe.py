@@ -30,8 +30,9 @@ from creatorlake.llm.common import read
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pieces remembered by one Python worker, about 150 MB.
+# Pieces remembered by one Python worker, and their characters: about 150 MB, also if pieces are very long.
 REMEMBERED_PIECES = 800_000
+REMEMBERED_CHARS = 16_000_000
 # Pieces up to this many bytes are merged together, so many at once.
 SHORT = 64
 SHORT_AT_ONCE = 8_192
@@ -165,9 +166,11 @@ class Encoder(dict):
         self.short = ShortPieces(ranks)
         self.pieces = regex.compile(SPLIT).findall
         self.new: list[str] = []
+        self.chars = 0
 
     def __missing__(self, piece: str) -> bytearray:
         self.new.append(piece)
+        self.chars += len(piece)
         self[piece] = packed = bytearray()
         return packed
 
@@ -197,8 +200,9 @@ class Encoder(dict):
             self.fill()
             out.extend(map(b"".join, group))
             group.clear()
-            if len(self) > REMEMBERED_PIECES:
+            if len(self) > REMEMBERED_PIECES or self.chars > REMEMBERED_CHARS:
                 self.clear()
+                self.chars = 0
 
         for text in texts:
             group.append(list(map(self.__getitem__, self.pieces(text))))
