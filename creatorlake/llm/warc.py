@@ -42,10 +42,10 @@ _INDEX = "page_id long, url string, digest string, archive string, offset long,
 def plan_records(pages: DataFrame) -> DataFrame:
     """``page_id``, ``digest`` (SHA-256 of the payload) and ``refers_to``, null for responses."""
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
+    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")).distinct()
     first = digests.filter(F.col("size") >= MIN_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    return digests.join(first.filter("n > 1"), "digest", "left").select("page_id", "digest", refers_to.alias("refers_to")).distinct()
+    return digests.join(first.filter("n > 1"), "digest", "left").select("page_id", "digest", refers_to.alias("refers_to"))
 
 
 def record(page_id: int, url: str, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
