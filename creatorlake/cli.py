@@ -4,7 +4,9 @@
         hdfs:///data/creators hdfs:///out/qualified --as-of 2026-01-01T00:00:00
 
 (or ``python -m creatorlake …`` with a local Spark). Jobs are looked up by name
-in the plan and streaming modules.
+in the plan and streaming modules. Jobs that write keep their tables in the warehouse
+(``spark.creatorlake.warehouse``), where the next job finds them: loads use the registry
+that the last discovery wrote, and an incremental load goes on from the last one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from creatorlake.plans import discovery, extracts, loads, reports
+from creatorlake.sources.store import TableStore, warehouse_root
 from creatorlake.streaming import captures as streams
 
 MODULES = (discovery, extracts, loads, reports, streams)
@@ -45,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.as_of is not None and "as_of" in inspect.signature(job).parameters:
         kwargs["as_of"] = args.as_of
+    if "store" in inspect.signature(job).parameters:
+        kwargs["store"] = TableStore(spark, warehouse_root(spark, run_scoped=False), seed_dir=args.tables_dir)
     job(spark, args.tables_dir, **kwargs).write.mode("errorifexists").parquet(args.output)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake.functions.handles import instagram_segment
-from creatorlake.operators import lookups, scoring, search
+from creatorlake.operators import audience, lookups, scoring, search
 from creatorlake.operators.search import DEFAULT_THRESHOLD
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs, log
 from creatorlake.sources.store import TableStore, warehouse_root
@@ -250,3 +250,18 @@ def score_match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored, auc = scoring.score_candidates(candidates, inputs.registry)
     log.info("candidate model: held-out ROC AUC %s", auc)
     return scored
+
+
+def handle_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Creators whose linked handles differ between the stored registry and the next discovery run.
+
+    Nothing is written, so this runs before ``refresh_registry`` replaces the registry.
+    """
+    inputs = Inputs(spark, tables_dir)
+    stored = inputs.registry if store is None else store.read("username_search")
+    return audience.handle_changes(stored, identities(inputs.captures, threshold))

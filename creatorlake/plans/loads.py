@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from creatorlake import schemas
 from creatorlake.functions.counts import parse_compact_count
-from creatorlake.functions.handles import tiktok_profile_url, tiktok_video_id
+from creatorlake.functions.handles import nonempty, normalize_handle, tiktok_profile_url, tiktok_video_id
 from creatorlake.functions.text import normalize_text
 from creatorlake.operators import instagram, tiktok, x, youtube
 from creatorlake.operators.registry import handles_for
 from creatorlake.operators.upsert import ORDER, last_write_wins, upsert
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs, log
-from creatorlake.plans.discovery import identities
+from creatorlake.operators.search import DEFAULT_THRESHOLD
+from creatorlake.plans.discovery import identities, refresh_registry
 from creatorlake.sources import captures as cap
 from creatorlake.sources.store import TableStore, warehouse_root
 
@@ -35,12 +36,20 @@ class LoadResult:
     posts: DataFrame
     user_batch: DataFrame
     post_batch: DataFrame
+    # handle, user_key, post_key: what the captures of each registry handle gave
+    made: DataFrame
 
 
 def _store(spark: SparkSession, tables_dir: str, store: TableStore | None) -> TableStore:
     return store or TableStore(spark, warehouse_root(spark), seed_dir=tables_dir)
 
 
+def _registry(store: TableStore, inputs: Inputs) -> DataFrame:
+    """The registry that the latest discovery run wrote to the store, else the given one."""
+    written = store.read("username_search", schemas.loaded_schema("username_search"))
+    return inputs.registry if written is None else written
+
+
 def registered(captures: DataFrame, registry: DataFrame, platform: str, kind: str) -> DataFrame:
     """Captures of ``kind`` whose key is a normalised registry handle of ``platform``."""
     handles = handles_for(registry, platform).withColumnRenamed("handle", "key")
@@ -100,15 +109,16 @@ def load_instagram_tables(
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures if captures is None else captures
+    registry = _registry(store, inputs)
     if run_key:
-        run_key = f"{run_key}|{_state(captures)}|{_state(inputs.registry)}"
+        run_key = f"{run_key}|{_state(captures)}|{_state(registry)}"
     record = store.read_json("_instagram_run") if run_key else None
     if record is None or record.get("run") != run_key:
         record = {"run": run_key, "done": [], "batch": None}
     if record["batch"]:
         posts = spark.read.parquet(record["batch"])
     else:
-        regd = registered(captures, inputs.registry, "instagram", "instagram_profile")
+        regd = registered(captures, registry, "instagram", "instagram_profile")
         batch = instagram.instagram_posts(regd, as_of, days, limit, with_order=True)
         posts = _stage(store, "_batch_instagram", batch)
         record["batch"] = store.current_path("_batch_instagram")
@@ -130,9 +140,15 @@ def load_instagram_tables(
         store.read_or_empty("insta_post_data", schema_p),
         users_b,
         posts_b,
+        _made(posts, "key", "user_id", "post_id"),
     )
 
 
+def _made(batch: DataFrame, handle: str, user_key: str, post_key: str | None = None) -> DataFrame:
+    post = F.col(post_key) if post_key else F.lit(None).cast("string")
+    return batch.select(F.col(handle).alias("handle"), F.col(user_key).alias("user_key"), post.alias("post_key"))
+
+
 def _state(table: DataFrame) -> str:
     """Changes when rows of the table do; captured bodies never change under one id, so they aren't read."""
     columns = [c for c in table.columns if c != "body"]
@@ -188,16 +204,18 @@ def incremental_instagram_load(
     return result.posts
 
 
-def load_instagram(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_instagram(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """Instagram load; returns the post table after the upsert."""
-    return load_instagram_tables(spark, tables_dir, as_of).posts
+    return load_instagram_tables(spark, tables_dir, as_of, store=store).posts
 
 
 def upsert_instagram_users(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, store: TableStore | None = None
 ) -> DataFrame:
     """Instagram load; returns the user table after the upsert."""
-    return load_instagram_tables(spark, tables_dir, as_of).users
+    return load_instagram_tables(spark, tables_dir, as_of, store=store).users
 
 
 # --- TikTok ------------------------------------------------------------------------
@@ -242,24 +260,24 @@ def load_tiktok_tables(
     """TikTok profiles and their own videos of registry handles, upserted users first."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    regd = registered(inputs.captures, inputs.registry, "tiktok", "tiktok_profile")
+    regd = registered(inputs.captures, _registry(store, inputs), "tiktok", "tiktok_profile")
     parsed = _stage(store, "_batch_tiktok", tiktok.parsed_profiles(regd))
     users_b, posts_b, missing_id = tiktok_batches(parsed, limit)
     users = _merge(store, "tiktok_user_data", users_b, "username")
     posts = _merge(store, "tiktok_post_data", posts_b, "video_id")
     # Reported, not written: the parsed pages are staged, so this reads no captures.
     log.info("tiktok: %s video items without an id were not written", missing_id.count())
-    return LoadResult(users, posts, users_b, posts_b)
+    return LoadResult(users, posts, users_b, posts_b, _made(posts_b, "username", "username", "video_id"))
 
 
-def load_tiktok(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_tiktok(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """TikTok load; returns the video table after the upsert."""
-    return load_tiktok_tables(spark, tables_dir).posts
+    return load_tiktok_tables(spark, tables_dir, store=store).posts
 
 
-def upsert_tiktok_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_tiktok_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """TikTok load; returns the user table after the upsert."""
-    return load_tiktok_tables(spark, tables_dir).users
+    return load_tiktok_tables(spark, tables_dir, store=store).users
 
 
 # --- YouTube -----------------------------------------------------------------------
@@ -325,29 +343,33 @@ def load_youtube_tables(
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures
-    staged = _stage(store, "_batch_youtube", youtube_videos_with_stats(captures, inputs.registry, as_of, days, limit))
+    staged = _stage(
+        store, "_batch_youtube", youtube_videos_with_stats(captures, _registry(store, inputs), as_of, days, limit)
+    )
     users_b, posts_b = youtube_batches(staged, as_of)
     users = _merge(store, "youtube_user_data", users_b, "channel_id")
     posts = _merge(store, "youtube_post_data", posts_b, "video_id")
-    return LoadResult(users, posts, users_b, posts_b)
+    return LoadResult(users, posts, users_b, posts_b, _made(staged, "key", "channel_id", "video_id"))
 
 
-def load_youtube(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_youtube(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """YouTube load; returns the video table after the upsert."""
-    return load_youtube_tables(spark, tables_dir, as_of).posts
+    return load_youtube_tables(spark, tables_dir, as_of, store=store).posts
 
 
 def upsert_youtube_channels(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, store: TableStore | None = None
 ) -> DataFrame:
     """YouTube load; returns the channel table after the upsert."""
-    return load_youtube_tables(spark, tables_dir, as_of).users
+    return load_youtube_tables(spark, tables_dir, as_of, store=store).users
 
 
 # --- X -------------------------------------------------------------------------------
 
 
-def x_batch(captures: DataFrame, registry: DataFrame, limit: int) -> DataFrame:
+def x_batch(captures: DataFrame, registry: DataFrame, limit: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per X user from its last kept tweet, cleaned, with write order."""
     regd = registered(captures, registry, "x", "x_user")
     profiles = x.x_profiles(regd, with_order=True)
@@ -360,6 +382,7 @@ def x_batch(captures: DataFrame, registry: DataFrame, limit: int) -> DataFrame:
     joined = profiles.join(last, "user_id", "inner")
     zero = F.lit(0).cast("long")
     return joined.select(
+        *extra,
         F.col("user_id").alias("id"),
         "created_at",
         x.clean_x_username(F.col("username")).alias("username"),
@@ -386,46 +409,82 @@ def load_x_tables(
     """X profiles with their last kept tweet for registry handles, upserted by user id."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    batch = x_batch(inputs.captures, inputs.registry, limit)
+    staged = _stage(store, "_batch_x", x_batch(inputs.captures, _registry(store, inputs), limit, extra=("key",)))
+    batch = staged.drop("key")
     table = _merge(store, "influencer_x", batch, "id")
-    return LoadResult(table, table, batch, batch)
+    return LoadResult(table, table, batch, batch, _made(staged, "key", "id"))
 
 
-def load_x(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_x(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """X load; returns the X table after the upsert (one row per user)."""
-    return load_x_tables(spark, tables_dir).posts
+    return load_x_tables(spark, tables_dir, store=store).posts
+
+
+def tweet_batch(captures: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every tweet in any usable response of registered X users, cleaned, with write order."""
+    users = x.x_profiles(registered(captures, registry, "x", "x_user")).select(F.col("user_id").alias("key")).distinct()
+    responses = cap.usable(cap.of_kinds(captures, "x_tweets")).join(users, "key", "left_semi")
+    zero = F.lit(0).cast("long")
+    return x.tweets_in(responses, with_order=True).select(
+        "tweet_id",
+        "user_id",
+        F.col("created_at").alias("published_at"),
+        x.clean_x_text(F.col("text")).alias("text"),
+        F.coalesce("like_count", zero).alias("likes"),
+        F.coalesce("retweet_count", zero).alias("retweets"),
+        F.coalesce("reply_count", zero).alias("comments_count"),
+        F.struct("t_fetched_at", "t_capture_id", "pos").alias(ORDER),
+    )
+
+
+def load_x_history(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Keep every captured tweet of registered X users; returns the tweet table after the upsert.
+
+    ``load_x`` keeps one tweet per user. Here older responses count too, each tweet
+    with its latest observed counts, and stored tweets are never deleted.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = _store(spark, tables_dir, store)
+    return _merge(store, "x_post_data", tweet_batch(inputs.captures, _registry(store, inputs)), "tweet_id")
 
 
 # --- all platforms ---------------------------------------------------------------------
 
 
-def load_all_platforms(
-    spark: SparkSession,
-    tables_dir: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    store: TableStore | None = None,
-) -> DataFrame:
-    """Run the four loads over one capture table; row count per stored table afterwards.
+def _load_each(spark: SparkSession, tables_dir: str, as_of: dt.datetime, store: TableStore) -> dict[str, LoadResult]:
+    """Results of the four loads by platform.
 
     Loads are independent: if one fails, the others are still written, and then
     the failures are raised together.
     """
-    store = _store(spark, tables_dir, store)
     jobs = {
         "instagram": lambda: load_instagram_tables(spark, tables_dir, as_of, store=store),
         "tiktok": lambda: load_tiktok_tables(spark, tables_dir, store=store),
         "youtube": lambda: load_youtube_tables(spark, tables_dir, as_of, store=store),
         "x": lambda: load_x_tables(spark, tables_dir, store=store),
     }
+    results: dict[str, LoadResult] = {}
     failures: list[Exception] = []
     for platform, job in jobs.items():
         try:
-            job()
+            results[platform] = job()
         except Exception as error:
             error.add_note(f"in the {platform} load")
             failures.append(error)
     if failures:
         raise ExceptionGroup("some platforms were not loaded", failures)
+    return results
+
+
+def load_all_platforms(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Run the four loads over one capture table; row count per stored table afterwards."""
+    store = _store(spark, tables_dir, store)
+    _load_each(spark, tables_dir, as_of, store)
     tables = [
         "insta_user_data",
         "insta_post_data",
@@ -447,6 +506,42 @@ def load_all_platforms(
     return counts
 
 
+def discover_and_load(
+    spark: SparkSession,
+    tables_dir: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Discover creators, make them the registry, and load them on all platforms.
+
+    Returns what the loads made of each registry row. With a ``store`` that lasts, its
+    registry and tables are where the next run starts.
+    """
+    store = _store(spark, tables_dir, store)
+    rows = refresh_registry(spark, tables_dir, threshold, as_of, store)
+    results = _load_each(spark, tables_dir, as_of, store)
+    columns = {
+        "instagram": ("instagram_user_id", "instagram_posts"),
+        "tiktok": ("tiktok_profile", "tiktok_videos"),
+        "youtube": ("youtube_channel_id", "youtube_videos"),
+        "x": ("x_user_id", None),
+    }
+    kept = ["instagram_username"]
+    for platform, (user, posts) in columns.items():
+        made = results[platform].made.groupBy(F.col("handle").alias("_handle")).agg(
+            F.max("user_key").alias(user), F.count_distinct("post_key").alias("_posts")
+        )
+        handle = nonempty(normalize_handle(F.col(f"{platform}_username"), platform))
+        # Rows without a handle get a value that no handle has, each its own, so they don't meet in one task.
+        rows = rows.withColumn("_handle", F.coalesce(handle, F.concat(F.lit(" "), F.col("id").cast("string"))))
+        rows = rows.join(made, "_handle", "left").drop("_handle")
+        rows = rows.withColumn(posts, F.coalesce("_posts", F.lit(0)).cast("long")) if posts else rows
+        rows = rows.drop("_posts")
+        kept += [user, posts] if posts else [user]
+    return rows.select(kept)
+
+
 def run_counts(
     spark: SparkSession,
     tables_dir: str,

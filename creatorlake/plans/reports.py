@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlake import schemas
-from creatorlake.operators import clusters, constraints, health, history, registry, stored
+from creatorlake.operators import audience, clusters, constraints, health, history, registry, stored
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs
 from creatorlake.sources.store import TableStore, warehouse_root
 
@@ -189,3 +190,27 @@ def ensure_tables(spark: SparkSession, tables_dir: str, store: TableStore | None
 def follower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follower count of every profile at every usable capture, per platform."""
     return history.follower_history(Inputs(spark, tables_dir).captures)
+
+
+def creator_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the audience of every stored creator reacts to their posts, per platform."""
+    stored_table = Inputs(spark, tables_dir).stored
+    platforms = [
+        ("instagram", "insta_user_data", "user_id", "follower_count", "insta_post_data", "user_id", ("like_count", "comments_count"), None),
+        ("tiktok", "tiktok_user_data", "username", "followers", "tiktok_post_data", "username", (), "video_views"),
+        ("youtube", "youtube_user_data", "channel_id", "subscriber_count", "youtube_post_data", "channel_id", ("video_likes", "video_comments"), "video_views"),
+        ("x", "influencer_x", "id", "followers", "x_post_data", "user_id", ("likes", "retweets", "comments_count"), None),
+    ]
+    return reduce(
+        DataFrame.unionByName,
+        (
+            audience.engagement(platform, stored_table(users), key, followers, stored_table(posts), *rest)
+            for platform, users, key, followers, posts, *rest in platforms
+        ),
+    )
+
+
+def mentioned_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instagram accounts that stored creators mention but the registry lacks: candidates for the next discovery."""
+    inputs = Inputs(spark, tables_dir)
+    return audience.mentioned_accounts(inputs.stored("insta_user_data"), inputs.stored("insta_post_data"), inputs.registry)

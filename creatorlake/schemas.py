@@ -65,6 +65,11 @@ LOADED = {
     else ddl
     for name, ddl in STORED.items()
 }
+# Grows with every captured tweet; it is no target of the platform loads.
+LOADED["x_post_data"] = (
+    "tweet_id string, user_id string, published_at timestamp_ntz, text string, "
+    "likes bigint, retweets bigint, comments_count bigint"
+)
 
 
 def stored_schema(name: str) -> T.StructType:

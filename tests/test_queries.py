@@ -29,6 +29,11 @@ JOBS = {
     discovery.match_kind_summary: ["platform", "outcome"],
     discovery.discover_creators: ["instagram_username"],
     discovery.refresh_registry: ["instagram_username"],
+    discovery.handle_changes: ["instagram_handle", "platform"],
+    loads.load_x_history: ["tweet_id"],
+    loads.discover_and_load: ["instagram_username"],
+    reports.creator_engagement: ["platform", "profile_key"],
+    reports.mentioned_accounts: ["handle"],
     discovery.score_match_candidates: ["platform", "key", "pos"],
     extracts.latest_captures: ["kind", "key"],
     extracts.usable_captures: ["capture_id"],
