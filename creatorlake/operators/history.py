@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creatorlake import schemas
 from creatorlake.functions.counts import parse_compact_count
-from creatorlake.operators.instagram import classify, parse_profile
+from creatorlake.operators.instagram import with_profile
 from creatorlake.operators.youtube import quoted_count
 from creatorlake.sources import captures as cap
 from creatorlake.sources.html import tiktok_profile_col
@@ -21,22 +21,15 @@ from creatorlake.sources.html import tiktok_profile_col
 
 def follower_history(captures: DataFrame) -> DataFrame:
     """platform, key, capture_id, fetched_at, followers for every usable profile capture."""
-    rows = cap.distinct_captures(
-        cap.usable(
-            cap.of_kinds(captures, ["instagram_profile", "youtube_channel", "x_user", "tiktok_profile"])
-        )
-    )
-    ig = (
-        rows.filter(F.col("kind") == "instagram_profile")
-        .select("key", "capture_id", "fetched_at", "http_status", "body", parse_profile(F.col("body")).alias("p"))
-        .filter(classify(F.col("body"), F.col("http_status"), F.col("p")) == "OK")
-        .select(
-            F.lit("instagram").alias("platform"), "key", "capture_id", "fetched_at",
-            F.col("p.business_discovery.followers_count").alias("followers"),
-        )
+    def rows(kind: str) -> DataFrame:
+        return cap.usable(cap.of_kinds(captures, kind))
+
+    ig = with_profile(rows("instagram_profile")).filter(F.col("r").isNotNull()).select(
+        F.lit("instagram").alias("platform"), "key", "capture_id", "fetched_at",
+        F.col("r.followers_count").alias("followers"),
     )
     yt = (
-        rows.filter(F.col("kind") == "youtube_channel")
+        rows("youtube_channel")
         .select("key", "capture_id", "fetched_at",
                 F.get(F.from_json("body", schemas.YOUTUBE_CHANNEL)["items"], 0).alias("i"))
         .filter(F.col("i.id").isNotNull())
@@ -47,7 +40,7 @@ def follower_history(captures: DataFrame) -> DataFrame:
         )
     )
     xx = (
-        rows.filter(F.col("kind") == "x_user")
+        rows("x_user")
         .select("key", "capture_id", "fetched_at", F.get(F.from_json("body", schemas.X_USER)["data"], 0).alias("u"))
         .filter(F.col("u").isNotNull())
         .select(
@@ -56,11 +49,12 @@ def follower_history(captures: DataFrame) -> DataFrame:
         )
     )
     tt = (
-        rows.filter(F.col("kind") == "tiktok_profile")
+        rows("tiktok_profile")
         .select("key", "capture_id", "fetched_at", tiktok_profile_col(F.col("body")).alias("p"))
         .select(
             F.lit("tiktok").alias("platform"), "key", "capture_id", "fetched_at",
             parse_compact_count(F.col("p.followers_text")).alias("followers"),
         )
     )
-    return ig.unionByName(yt).unionByName(xx).unionByName(tt)
+    # Repeated rows go last, when a capture is down to its count.
+    return cap.distinct_captures(ig.unionByName(yt).unionByName(xx).unionByName(tt))

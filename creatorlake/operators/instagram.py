@@ -53,10 +53,17 @@ def classify(body: Column, http_status: Column, parsed: Column | None = None) ->
 
 def classify_responses(captures: DataFrame) -> DataFrame:
     """Per instagram_profile key: the status of its latest capture of any status."""
-    latest = cap.latest_any(captures, "instagram_profile")
-    return latest.select(
-        "key", "capture_id", classify(F.col("body"), F.col("http_status")).alias("status")
+    latest = cap.latest_of(
+        cap.of_kinds(captures, "instagram_profile"), status=classify(F.col("body"), F.col("http_status"))
     )
+    return latest.select("key", "capture_id", "status")
+
+
+def with_profile(rows: DataFrame) -> DataFrame:
+    """Adds ``r``, the business_discovery struct of responses that classify OK, else null."""
+    parsed = rows.withColumn("p", parse_profile(F.col("body")))
+    status = classify(F.col("body"), F.col("http_status"), F.col("p"))
+    return parsed.withColumn("r", F.when(status == "OK", F.col("p.business_discovery"))).drop("p")
 
 
 def ok_responses(captures: DataFrame) -> DataFrame:
@@ -64,18 +71,8 @@ def ok_responses(captures: DataFrame) -> DataFrame:
 
     Columns: capture_id, key, fetched_at, r (the parsed business_discovery struct).
     """
-    latest = cap.latest_usable(captures, "instagram_profile")
-    return _ok_only(latest)
-
-
-def _ok_only(rows: DataFrame) -> DataFrame:
-    parsed = rows.select(
-        "capture_id", "key", "fetched_at", "http_status", "body", parse_profile(F.col("body")).alias("p")
-    )
-    status = classify(F.col("body"), F.col("http_status"), F.col("p"))
-    return parsed.filter(status == "OK").select(
-        "capture_id", "key", "fetched_at", F.col("p.business_discovery").alias("r")
-    )
+    rows = with_profile(cap.usable(cap.of_kinds(captures, "instagram_profile")))
+    return cap.latest_of(rows, r=F.col("r")).filter(F.col("r").isNotNull())
 
 
 def media_items(responses: DataFrame, limit: int | None = None) -> DataFrame:
@@ -201,11 +198,13 @@ def user_batch(posts: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 
 def ok_observations(captures: DataFrame) -> DataFrame:
-    """Every distinct HTTP-200 instagram_profile capture whose body classifies OK, parsed."""
-    rows = cap.distinct_captures(
-        cap.of_kinds(captures, "instagram_profile").filter(F.col("http_status") == 200)
-    )
-    return _ok_only(rows)
+    """Every usable instagram_profile capture whose body classifies OK, parsed.
+
+    Repeated rows of a capture stay: removing them here would shuffle whole responses,
+    and the callers group by capture anyway.
+    """
+    rows = with_profile(cap.usable(cap.of_kinds(captures, "instagram_profile")))
+    return rows.filter(F.col("r").isNotNull()).select("capture_id", "key", "fetched_at", "r")
 
 
 def post_count_history(captures: DataFrame) -> DataFrame:

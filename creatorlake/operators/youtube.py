@@ -30,13 +30,8 @@ def _count_ok(c: Column) -> Column:
 
 def youtube_channels(captures: DataFrame) -> DataFrame:
     """The channel record of each latest usable channel response; incomplete ones dropped."""
-    latest = cap.latest_usable(captures, "youtube_channel")
-    parsed = latest.select(
-        "capture_id",
-        "key",
-        "fetched_at",
-        F.get(F.from_json("body", schemas.YOUTUBE_CHANNEL)["items"], 0).alias("i"),
-    ).filter(F.col("i").isNotNull())
+    item = F.get(F.from_json("body", schemas.YOUTUBE_CHANNEL)["items"], 0)
+    parsed = cap.latest_read(captures, "youtube_channel", i=item).filter(F.col("i").isNotNull())
     st = F.col("i.statistics")
     complete = (
         F.col("i.id").isNotNull()
@@ -66,12 +61,11 @@ def youtube_channels(captures: DataFrame) -> DataFrame:
 
 def playlist_items(captures: DataFrame, limit: int | None = None) -> DataFrame:
     """Items of latest usable playlist responses with 0-based positions."""
-    latest = cap.latest_usable(captures, "youtube_playlist")
     items = F.from_json("body", schemas.YOUTUBE_PLAYLIST)["items"]
     if limit is not None:
         items = F.slice(items, 1, limit)
-    return latest.select(
-        "capture_id", "key", "fetched_at", F.posexplode(items).alias("pos", "v")
+    return cap.latest_read(captures, "youtube_playlist", items=items).select(
+        "capture_id", "key", "fetched_at", F.posexplode("items").alias("pos", "v")
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -104,12 +98,12 @@ def youtube_videos(
 
 def stats_items(captures: DataFrame) -> DataFrame:
     """Statistics items of latest usable stats responses: capture, key, pos, counts."""
-    latest = cap.latest_usable(captures, "youtube_stats")
-    items = latest.select(
+    listed = F.from_json("body", schemas.YOUTUBE_STATS)["items"]
+    items = cap.latest_read(captures, "youtube_stats", items=listed).select(
         "capture_id",
         "key",
         "fetched_at",
-        F.posexplode(F.from_json("body", schemas.YOUTUBE_STATS)["items"]).alias("pos", "s"),
+        F.posexplode("items").alias("pos", "s"),
     ).filter(F.col("s.id").isNotNull())
     st = F.col("s.statistics")
     ok = _count_ok(st["viewCount"]) & _count_ok(st["likeCount"]) & _count_ok(st["commentCount"])
@@ -147,8 +141,7 @@ def attach_video_stats(pairs: DataFrame, captures: DataFrame) -> DataFrame:
     capture) pairs so the lookup is an equi-join on video id, and the latest
     capture per video is chosen by a partially aggregated max.
     """
-    latest = cap.latest_usable(captures, "youtube_stats").select("capture_id", "key", "fetched_at")
-    listed = latest.select(
+    listed = cap.latest_read(captures, "youtube_stats").select(
         "capture_id", "key", "fetched_at", F.explode(F.split("key", ",")).alias("video_id")
     )
     owner = listed.groupBy("video_id").agg(

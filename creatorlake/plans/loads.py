@@ -425,7 +425,7 @@ def tweet_batch(captures: DataFrame, registry: DataFrame) -> DataFrame:
     users = x.x_profiles(registered(captures, registry, "x", "x_user")).select(F.col("user_id").alias("key")).distinct()
     responses = cap.usable(cap.of_kinds(captures, "x_tweets")).join(users, "key", "left_semi")
     zero = F.lit(0).cast("long")
-    return x.tweets_in(responses, with_order=True).select(
+    return x.tweets_in(responses).select(
         "tweet_id",
         "user_id",
         F.col("created_at").alias("published_at"),

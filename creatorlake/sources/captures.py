@@ -56,21 +56,22 @@ def latest_usable(captures: DataFrame, kinds: str | Iterable[str]) -> DataFrame:
     )
 
 
-def latest_any(captures: DataFrame, kinds: str | Iterable[str]) -> DataFrame:
-    """One row per ``(kind, key)``: its latest capture of any status."""
-    picked = (
-        of_kinds(captures, kinds)
-        .groupBy("kind", "key")
-        .agg(F.max(F.struct("fetched_at", "capture_id", "http_status", "body")).alias("c"))
-    )
-    return picked.select(
-        F.col("c.capture_id").alias("capture_id"),
-        "kind",
-        "key",
-        F.col("c.fetched_at").alias("fetched_at"),
-        F.col("c.http_status").alias("http_status"),
-        F.col("c.body").alias("body"),
-    )
+def latest_read(captures: DataFrame, kind: str, **fields: Column) -> DataFrame:
+    """One row per key of ``kind``: what ``fields`` read from its latest usable capture.
+
+    The fields are computed where a capture is scanned, so bodies never cross the
+    network. That suits JSON, which is cheap to read; pages, which are not, go through
+    ``latest_usable``.
+    Columns: capture_id, key, fetched_at and the fields.
+    """
+    return latest_of(usable(of_kinds(captures, kind)), **fields)
+
+
+def latest_of(rows: DataFrame, **fields: Column) -> DataFrame:
+    """One row per key: ``fields`` of its latest row (see ``latest_read``)."""
+    read = rows.select("key", "fetched_at", "capture_id", *[c.alias(name) for name, c in fields.items()])
+    picked = read.groupBy("key").agg(F.max(F.struct("fetched_at", "capture_id", *fields)).alias("c"))
+    return picked.select("c.capture_id", "key", "c.fetched_at", *[f"c.{name}" for name in fields])
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:
