@@ -6,7 +6,9 @@ references resolve, and text fits its declared length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlake.schemas import PRIMARY_KEYS
@@ -18,11 +20,11 @@ REQUIRED = {
     "youtube_user_data": ["username"],
 }
 
-# (child table, column, parent table, parent key)
+# (child table, column, parent table), by the parent's primary key
 REFERENCES = [
-    ("insta_post_data", "user_id", "insta_user_data", "user_id"),
-    ("tiktok_post_data", "username", "tiktok_user_data", "username"),
-    ("youtube_post_data", "channel_id", "youtube_user_data", "channel_id"),
+    ("insta_post_data", "user_id", "insta_user_data"),
+    ("tiktok_post_data", "username", "tiktok_user_data"),
+    ("youtube_post_data", "channel_id", "youtube_user_data"),
 ]
 
 # Declared maximum lengths in characters.
@@ -42,40 +44,35 @@ LENGTHS = {
 }
 
 
-def _violations(df: DataFrame, table: str, rule: str, column: str, pk: str, cond) -> DataFrame:
-    return df.filter(cond).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.col(pk).cast("string").alias("key_value"),
-    )
+def _rule(rule: str, column: str, broken: Column) -> Column:
+    """The rule and its column where ``broken`` holds, else null."""
+    return F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per violating row and rule: table_name, rule, column_name, key_value.
+
+    All rules of a table are tested in one pass over its rows. Repeated keys and missing
+    references are looked up in the key counts of the table itself and of its parents.
+    """
+    counts = {
+        table: tables[table].groupBy(F.col(pk).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        for table, pk in PRIMARY_KEYS.items()
+    }
     parts = []
     for table, pk in PRIMARY_KEYS.items():
-        df = tables[table]
-        dup = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        repeated = df.join(dup.select(pk), pk, "left_semi")
-        parts.append(_violations(df, table, "pk", pk, pk, F.col(pk).isNull()))
-        parts.append(_violations(repeated, table, "pk", pk, pk, F.lit(True)))
-        for col in REQUIRED.get(table, []):
-            parts.append(_violations(df, table, "not_null", col, pk, F.col(col).isNull()))
-        for col, limit in LENGTHS.get(table, {}).items():
-            parts.append(_violations(df, table, "length", col, pk, F.length(F.col(col)) > limit))
-    for child, col, parent, parent_key in REFERENCES:
-        pk = PRIMARY_KEYS[child]
-        orphans = (
-            tables[child]
-            .filter(F.col(col).isNotNull())
-            .join(
-                tables[parent].select(F.col(parent_key).alias(col)).filter(F.col(col).isNotNull()),
-                col,
-                "left_anti",
-            )
-        )
-        parts.append(_violations(orphans, child, "fk", col, pk, F.lit(True)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        required, lengths = REQUIRED.get(table, []), LENGTHS.get(table, {})
+        references = [(column, parent) for child, column, parent in REFERENCES if child == table]
+        columns = dict.fromkeys([pk, *required, *lengths, *(column for column, _ in references)])
+        repeated = counts[table].filter(F.col("_n") > 1).select(F.col("_key").alias(pk), F.lit(True).alias("_repeated"))
+        rows = tables[table].select(*columns).join(repeated, pk, "left")
+        rules = [_rule("pk", pk, F.col(pk).isNull() | F.col("_repeated"))]
+        rules += [_rule("not_null", column, F.col(column).isNull()) for column in required]
+        rules += [_rule("length", column, F.length(column) > limit) for column, limit in lengths.items()]
+        for column, parent in references:
+            found = f"_found_{column}"
+            rows = rows.join(counts[parent].select(F.col("_key").alias(column), F.lit(True).alias(found)), column, "left")
+            rules.append(_rule("fk", column, F.col(column).isNotNull() & F.col(found).isNull()))
+        broken = rows.select(F.col(pk).cast("string").alias("key_value"), F.inline(F.array_compact(F.array(*rules))))
+        parts.append(broken.select(F.lit(table).alias("table_name"), "rule", "column_name", "key_value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -66,13 +66,17 @@ def with_profile(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("r", F.when(status == "OK", F.col("p.business_discovery"))).drop("p")
 
 
-def ok_responses(captures: DataFrame) -> DataFrame:
-    """Latest usable instagram_profile captures that classify OK, parsed.
+def latest_responses(captures: DataFrame) -> DataFrame:
+    """Latest usable instagram_profile capture of each key, parsed.
 
-    Columns: capture_id, key, fetched_at, r (the parsed business_discovery struct).
+    Columns: capture_id, key, fetched_at, r (see ``with_profile``).
     """
-    rows = with_profile(cap.usable(cap.of_kinds(captures, "instagram_profile")))
-    return cap.latest_of(rows, r=F.col("r")).filter(F.col("r").isNotNull())
+    return cap.latest_of(with_profile(cap.usable(cap.of_kinds(captures, "instagram_profile"))), r=F.col("r"))
+
+
+def ok_responses(captures: DataFrame) -> DataFrame:
+    """The latest responses that classify OK."""
+    return latest_responses(captures).filter(F.col("r").isNotNull())
 
 
 def media_items(responses: DataFrame, limit: int | None = None) -> DataFrame:
@@ -97,7 +101,14 @@ def instagram_posts(
     with_order: bool = False,
 ) -> DataFrame:
     """The loader's raw batch: first ``limit`` media of OK responses, kept when recent."""
-    items = media_items(ok_responses(captures), limit).withColumn(
+    return recent_media(ok_responses(captures), as_of, days, limit, with_order)
+
+
+def recent_media(
+    responses: DataFrame, as_of: dt.datetime, days: int, limit: int, with_order: bool = False
+) -> DataFrame:
+    """The raw batch of responses that are already chosen and parsed (see ``ok_responses``)."""
+    items = media_items(responses, limit).withColumn(
         "ts", parse_iso_offset(F.col("m.timestamp"))
     )
     kept = items.filter(F.col("ts") >= cutoff(as_of, days))

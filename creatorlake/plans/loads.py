@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake import schemas
@@ -283,17 +284,24 @@ def upsert_tiktok_users(spark: SparkSession, tables_dir: str, store: TableStore
 # --- YouTube -----------------------------------------------------------------------
 
 
-def youtube_videos_with_stats(
-    captures: DataFrame, registry: DataFrame, as_of: dt.datetime, days: int, limit: int
-) -> DataFrame:
-    """Registered channels paired with their kept videos and statistics (one row per video)."""
+def registered_channels(captures: DataFrame, registry: DataFrame) -> DataFrame:
+    """Channel records of registry handles, with the capture that each comes from."""
     regd = registered(captures, registry, "youtube", "youtube_channel")
-    channels = (
-        youtube.youtube_channels(regd)
-        .withColumnRenamed("fetched_at", "c_fetched_at")
-        .withColumnRenamed("capture_id", "c_capture_id")
+    return youtube.youtube_channels(regd).withColumnsRenamed(
+        {"fetched_at": "c_fetched_at", "capture_id": "c_capture_id"}
     )
-    videos = youtube.youtube_videos(captures, as_of, days, limit, with_order=True)
+
+
+def youtube_videos_with_stats(
+    captures: DataFrame, channels: DataFrame, as_of: dt.datetime, days: int, limit: int
+) -> DataFrame:
+    """Channels paired with their kept videos and statistics (one row per video).
+
+    Only the playlists of these channels are parsed.
+    """
+    playlists = channels.select(F.col("uploads_playlist_id").alias("key")).distinct()
+    uploads = cap.of_kinds(captures, "youtube_playlist").join(playlists, "key", "left_semi")
+    videos = youtube.youtube_videos(uploads, as_of, days, limit, with_order=True)
     return youtube.attach_video_stats(youtube.channel_videos(channels, videos), captures)
 
 
@@ -343,9 +351,8 @@ def load_youtube_tables(
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
     captures = inputs.captures
-    staged = _stage(
-        store, "_batch_youtube", youtube_videos_with_stats(captures, _registry(store, inputs), as_of, days, limit)
-    )
+    channels = _stage(store, "_channels_youtube", registered_channels(captures, _registry(store, inputs)))
+    staged = _stage(store, "_batch_youtube", youtube_videos_with_stats(captures, channels, as_of, days, limit))
     users_b, posts_b = youtube_batches(staged, as_of)
     users = _merge(store, "youtube_user_data", users_b, "channel_id")
     posts = _merge(store, "youtube_post_data", posts_b, "video_id")
@@ -369,11 +376,20 @@ def upsert_youtube_channels(
 # --- X -------------------------------------------------------------------------------
 
 
-def x_batch(captures: DataFrame, registry: DataFrame, limit: int, extra: tuple[str, ...] = ()) -> DataFrame:
+def registered_x_profiles(captures: DataFrame, registry: DataFrame) -> DataFrame:
+    """X user records of registry handles, with the capture that each comes from."""
+    return x.x_profiles(registered(captures, registry, "x", "x_user"), with_order=True)
+
+
+def tweet_responses(captures: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Tweet captures of the given users."""
+    users = profiles.select(F.col("user_id").alias("key")).distinct()
+    return cap.of_kinds(captures, "x_tweets").join(users, "key", "left_semi")
+
+
+def x_batch(captures: DataFrame, profiles: DataFrame, limit: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per X user from its last kept tweet, cleaned, with write order."""
-    regd = registered(captures, registry, "x", "x_user")
-    profiles = x.x_profiles(regd, with_order=True)
-    tweets = x.x_tweets(captures, limit)
+    tweets = x.x_tweets(tweet_responses(captures, profiles), limit)
     last = tweets.groupBy("user_id").agg(
         F.max(
             F.struct("pos", "created_at", "text", "like_count", "retweet_count", "reply_count")
@@ -409,7 +425,8 @@ def load_x_tables(
     """X profiles with their last kept tweet for registry handles, upserted by user id."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    staged = _stage(store, "_batch_x", x_batch(inputs.captures, _registry(store, inputs), limit, extra=("key",)))
+    profiles = _stage(store, "_profiles_x", registered_x_profiles(inputs.captures, _registry(store, inputs)))
+    staged = _stage(store, "_batch_x", x_batch(inputs.captures, profiles, limit, extra=("key",)))
     batch = staged.drop("key")
     table = _merge(store, "influencer_x", batch, "id")
     return LoadResult(table, table, batch, batch, _made(staged, "key", "id"))
@@ -422,8 +439,7 @@ def load_x(spark: SparkSession, tables_dir: str, store: TableStore | None = None
 
 def tweet_batch(captures: DataFrame, registry: DataFrame) -> DataFrame:
     """Every tweet in any usable response of registered X users, cleaned, with write order."""
-    users = x.x_profiles(registered(captures, registry, "x", "x_user")).select(F.col("user_id").alias("key")).distinct()
-    responses = cap.usable(cap.of_kinds(captures, "x_tweets")).join(users, "key", "left_semi")
+    responses = cap.usable(tweet_responses(captures, registered_x_profiles(captures, registry)))
     zero = F.lit(0).cast("long")
     return x.tweets_in(responses).select(
         "tweet_id",
@@ -555,37 +571,31 @@ def run_counts(
     """
     inputs = Inputs(spark, tables_dir)
     captures, reg = inputs.captures, inputs.registry
-    found = identities(captures, threshold)
-    ig_users, ig_posts = instagram_batches(
-        captures, reg, as_of, instagram.DEFAULT_DAYS, instagram.DEFAULT_LIMIT
-    )
+    _, ig_posts = instagram_batches(captures, reg, as_of, instagram.DEFAULT_DAYS, instagram.DEFAULT_LIMIT)
     parsed = tiktok.parsed_profiles(registered(captures, reg, "tiktok", "tiktok_profile"))
-    tt_users, tt_posts, _ = tiktok_batches(parsed, tiktok.DEFAULT_LIMIT)
-    yt_users, yt_posts = youtube_batches(
-        youtube_videos_with_stats(captures, reg, as_of, youtube.DEFAULT_DAYS, youtube.DEFAULT_LIMIT), as_of
+    # A profile is loaded only with videos, so the video batch names every loaded profile.
+    _, tt_posts, _ = tiktok_batches(parsed, tiktok.DEFAULT_LIMIT)
+    yt_videos = youtube_videos_with_stats(
+        captures, registered_channels(captures, reg), as_of, youtube.DEFAULT_DAYS, youtube.DEFAULT_LIMIT
     )
-    x_users = x_batch(captures, reg, x.DEFAULT_LIMIT)
-
-    def rows(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+    x_users = x_batch(captures, registered_x_profiles(captures, reg), x.DEFAULT_LIMIT)
 
-    def keys(name: str, df: DataFrame, key: str) -> DataFrame:
-        return df.agg(F.count_distinct(key).alias("value")).select(F.lit(name).alias("metric"), "value")
+    def counts(df: DataFrame, **metrics: Column) -> DataFrame:
+        """One row per metric, all from one pass over ``df``."""
+        pairs = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in metrics]
+        return df.agg(*[c.alias(name) for name, c in metrics.items()]).select(F.inline(F.array(*pairs)))
 
     parts = [
-        rows("discovered_handles", found),
-        rows("youtube_matched", found.filter(F.col("youtube_username").isNotNull())),
-        rows("tiktok_matched", found.filter(F.col("tiktok_username").isNotNull())),
-        rows("x_matched", found.filter(F.col("x_username").isNotNull())),
-        keys("instagram_users", ig_users, "user_id"),
-        keys("instagram_posts", ig_posts, "post_id"),
-        keys("tiktok_users", tt_users, "username"),
-        keys("tiktok_videos", tt_posts, "video_id"),
-        keys("youtube_channels", yt_users, "channel_id"),
-        keys("youtube_videos", yt_posts, "video_id"),
-        keys("x_users", x_users, "id"),
+        counts(
+            identities(captures, threshold),
+            discovered_handles=F.count(F.lit(1)),
+            youtube_matched=F.count("youtube_username"),
+            tiktok_matched=F.count("tiktok_username"),
+            x_matched=F.count("x_username"),
+        ),
+        counts(ig_posts, instagram_users=F.count_distinct("user_id"), instagram_posts=F.count_distinct("post_id")),
+        counts(tt_posts, tiktok_users=F.count_distinct("username"), tiktok_videos=F.count_distinct("video_id")),
+        counts(yt_videos, youtube_channels=F.count_distinct("channel_id"), youtube_videos=F.count_distinct("video_id")),
+        counts(x_users, x_users=F.count_distinct("id")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", F.col("value").cast("long"))
+    return reduce(DataFrame.unionByName, parts)

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from creatorlake.plans import discovery, extracts, reports
+from creatorlake.schemas import PRIMARY_KEYS
 
 HTML_JOBS = {
     discovery.search_results, discovery.qualified_creators, discovery.distinct_discovered,
@@ -58,3 +59,20 @@ def test_capture_scans_are_pruned(spark, sf001, job):
 )
 def test_each_page_is_parsed_once(spark, sf001, job):
     assert plan_of(job(spark, sf001)).count("ArrowEvalPython (") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    sorted(JSON_JOBS | {extracts.post_count_history, reports.follower_history}, key=lambda j: j.__name__),
+)
+def test_bodies_of_json_responses_are_not_shuffled(spark, sf001, job):
+    exchanges = [block for block in plan_of(job(spark, sf001)).split("\n\n") if ") Exchange" in block]
+    assert exchanges
+    assert not [block for block in exchanges if "body#" in block]
+
+
+def test_constraints_scan_a_table_at_most_three_times(spark, sf001):
+    plan = plan_of(reports.check_constraints(spark, sf001))
+    scans = [line for line in plan.split("\n") if line.startswith("Location:")]
+    for table in PRIMARY_KEYS:
+        assert 1 <= len([s for s in scans if f"/{table}.parquet" in s]) <= 3
