@@ -28,21 +28,30 @@ def _count_ok(c: Column) -> Column:
     return c.isNull() | quoted_count(c).isNotNull()
 
 
-def youtube_channels(captures: DataFrame) -> DataFrame:
-    """The channel record of each latest usable channel response; incomplete ones dropped."""
+def channel_items(captures: DataFrame) -> DataFrame:
+    """``i``, the first item of each latest usable channel response."""
     item = F.get(F.from_json("body", schemas.YOUTUBE_CHANNEL)["items"], 0)
-    parsed = cap.latest_read(captures, "youtube_channel", i=item).filter(F.col("i").isNotNull())
-    st = F.col("i.statistics")
-    complete = (
-        F.col("i.id").isNotNull()
+    return cap.latest_read(captures, "youtube_channel", i=item).filter(F.col("i").isNotNull())
+
+
+def is_complete(item: Column) -> Column:
+    """The channel item has an id, integer counts, a picture and an uploads playlist."""
+    st = item["statistics"]
+    return (
+        item["id"].isNotNull()
         & st.isNotNull()
-        & F.col("i.snippet.thumbnails.high.url").isNotNull()
-        & F.col("i.contentDetails.relatedPlaylists.uploads").isNotNull()
+        & item["snippet"]["thumbnails"]["high"]["url"].isNotNull()
+        & item["contentDetails"]["relatedPlaylists"]["uploads"].isNotNull()
         & _count_ok(st["subscriberCount"])
         & _count_ok(st["viewCount"])
         & _count_ok(st["videoCount"])
     )
-    return parsed.filter(complete).select(
+
+
+def youtube_channels(captures: DataFrame) -> DataFrame:
+    """The channel record of each latest usable channel response; incomplete ones dropped."""
+    st = F.col("i.statistics")
+    return channel_items(captures).filter(is_complete(F.col("i"))).select(
         "key",
         F.col("i.id").alias("channel_id"),
         normalize_text(F.col("i.snippet.title")).alias("channel_title"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlake.functions.times import parse_iso_offset, parse_strict_utc
-from creatorlake.operators import instagram, tiktok, x, youtube
+from creatorlake.operators import instagram, rejects, tiktok, x, youtube
 from creatorlake.operators.instagram import cutoff
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs
 from creatorlake.sources import captures as cap
@@ -203,3 +203,14 @@ def video_id_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owned_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TikTok video blocks linking to the profile's own account and carrying an id."""
     return tiktok.owned_videos(_blocks(spark, tables_dir)).select("key", "pos", "video_url", "video_id")
+
+
+def load_rejects(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = instagram.DEFAULT_DAYS,
+    limit: int = instagram.DEFAULT_LIMIT,
+) -> DataFrame:
+    """Every captured post, video and channel that the loads leave out, with the reason."""
+    return rejects.load_rejects(_captures(spark, tables_dir), as_of, days, limit)

@@ -59,6 +59,7 @@ JOBS = {
     extracts.parse_compact_count: ["key", "pos"],
     extracts.video_id_from_url: ["key", "pos"],
     extracts.owned_videos: ["key", "pos"],
+    extracts.load_rejects: ["kind", "key", "pos"],
     reports.normalize_handle: ["id"],
     reports.scan_handles: ["id", "platform"],
     reports.distinct_handles: ["platform", "handle"],
