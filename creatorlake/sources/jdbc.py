@@ -31,7 +31,7 @@ def publish_jdbc(
     tables: Sequence[tuple[str, DataFrame, str]],
     properties: dict[str, str] | None = None,
     staging_suffix: str = "_staging",
-    num_partitions: int = 16,
+    max_connections: int = 16,
 ) -> None:
     """Merge each ``(target table, rows, primary key)`` into the database, in order, atomically.
 
@@ -41,9 +41,9 @@ def publish_jdbc(
     properties = dict(properties or {})
     for target, df, _ in tables:
         (
-            df.repartition(num_partitions)
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("truncate", "true")
+            .option("numPartitions", max_connections)
             .jdbc(url, target + staging_suffix, properties=properties)
         )
     jvm = spark.sparkContext._jvm

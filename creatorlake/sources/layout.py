@@ -12,28 +12,22 @@ folder names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creatorlake import schemas
 
 
-def write_captures_by_kind(captures: DataFrame, path: str, files_per_kind: int = 64) -> None:
+def write_captures_by_kind(captures: DataFrame, path: str) -> None:
     """Write ``captures`` to ``path`` partitioned by kind, clustered by key within each kind.
 
-    ``files_per_kind`` bounds the number of files per kind. Rows of one key
-    and fetch day land in one file, so a key holding a large share of all
-    rows is spread over files by its fetch days and no single task writes it
-    whole.
+    Rows are dealt in ranges of kind, key and fetch time. The ranges are of about equal
+    size, one for each shuffle partition of the session, so a key holding a large share of
+    all rows spans several of them. For larger tables set more shuffle partitions.
     """
-    cols = [f.name for f in schemas.CAPTURES.fields]
-    spread = F.pmod(
-        F.xxhash64("key") + F.unix_date(F.to_date("fetched_at")),
-        F.lit(files_per_kind),
-    )
+    order = ["kind", "key", "fetched_at", "capture_id"]
     (
-        captures.select(*cols)
-        .repartition("kind", spread)
-        .sortWithinPartitions("key", "fetched_at", "capture_id")
+        captures.select(*[f.name for f in schemas.CAPTURES.fields])
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .partitionBy("kind")
         .parquet(path)

@@ -15,7 +15,9 @@ folder of ``<name>.parquet`` datasets (the state left by earlier loads).
 from __future__ import annotations
 
 import json
+import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -120,18 +122,27 @@ def warehouse_root(spark: SparkSession, run_scoped: bool = True) -> str:
     """Where jobs write their tables.
 
     ``spark.creatorlake.warehouse`` when set, else a ``creatorlake`` folder in
-    Spark's own ``spark.sql.warehouse.dir`` (a shared file system on a
-    cluster). With ``run_scoped`` each call gets its own sub-folder, so a job
+    Spark's own ``spark.sql.warehouse.dir``. On a cluster one of them must be set to
+    shared storage: Spark's default lies on each machine's own disk and is refused. With ``run_scoped`` each call gets its own sub-folder, so a job
     run starts from the seed state.
     """
     root = spark.conf.get("spark.creatorlake.warehouse", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/creatorlake"
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if _is_machine_local(folder, spark.sparkContext.master):
+            raise ValueError(f"{folder} is not shared; set spark.creatorlake.warehouse or spark.sql.warehouse.dir")
+        root = folder + "/creatorlake"
     if run_scoped:
         root = root.rstrip("/") + "/run-" + uuid.uuid4().hex[:12]
     return root
 
 
+def _is_machine_local(folder: str, master: str) -> bool:
+    """``folder`` is Spark's default warehouse, in the working directory, and tasks run on other machines."""
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    return urlparse(folder).path == default and master.partition("[")[0] != "local"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory; when none is configured, one under the warehouse."""
     sc = spark.sparkContext

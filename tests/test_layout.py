@@ -10,7 +10,7 @@ from creatorlake.sources import layout, tables
 def test_layout_round_trip_and_pruning(spark, sf001, tmp_path):
     original = tables.read_captures(spark, sf001)
     folder = tmp_path / "tables"
-    layout.write_captures_by_kind(original, str(folder / "captures.parquet"), files_per_kind=4)
+    layout.write_captures_by_kind(original, str(folder / "captures.parquet"))
     rewritten = tables.read_captures(spark, str(folder))
     assert rewritten.columns == original.columns
     assert sorted(map(tuple, rewritten.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)

@@ -1,9 +1,11 @@
 """The versioned table store: seed reads, committed versions, failed writes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from creatorlake.sources.store import TableStore
+from creatorlake.sources.store import TableStore, _is_machine_local
 
 
 def test_versions_seed_and_failed_write(spark, tmp_path):
@@ -33,3 +35,10 @@ def test_versions_seed_and_failed_write(spark, tmp_path):
 
     store.write_json("_state", {"watermark": 7})
     assert store.read_json("_state") == {"watermark": 7}
+
+
+def test_default_warehouse_is_refused_on_a_cluster():
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert _is_machine_local(default, "yarn")
+    assert not _is_machine_local(default, "local[4]")
+    assert not _is_machine_local("hdfs:///warehouse", "yarn")
