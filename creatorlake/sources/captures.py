@@ -6,7 +6,7 @@ job reads through these helpers so that each requested item is answered by
 exactly one capture: the latest usable one (greatest ``fetched_at``, ties by
 greater ``capture_id``).
 
-Selection runs as a sort aggregation on ``(kind, key)`` with partial
+Selection runs as a sort aggregation on the key with partial
 aggregation on the map side, so a hot key (one creator holding a large share
 of all captures) is collapsed inside each input partition before the shuffle
 and never lands whole on one reducer.
