@@ -4,11 +4,14 @@ Every element gets a density: its characters for each tag in it, lowered as more
 them are links. Content is where densities add up: the element whose children have
 the greatest sum is taken, and its path to ``body`` gives the threshold, the least
 density on it, above which other elements count as content too (Sun, Song and Liao,
-"DOM Based Content Extraction via Text Density"). An ``article`` that holds the
-greatest sum is taken whole.
-
-Elements that are never content, such as scripts, menus, forms and adverts, are left
-out before anything is measured. Pages are read with the standard library's tokenizer;
+"DOM Based Content Extraction via Text Density"). An ``article`` or ``main`` that holds
+the greatest sum is taken whole.
+
+Scripts and controls are never text. Menus, forms, adverts and the like, known by their
+tag, role or name, count in the densities but are left out of the result. Layouts use
+such names for wrappers too, so one that holds an ``article`` or ``main`` can still be
+chosen by density, and so can one with most of the page's unlinked text, unless an
+``article`` or ``main`` stands apart from it: short articles have longer footers. Pages are read with the standard library's tokenizer;
 null, empty and unfinished pages are fine.
 """
 
@@ -31,16 +34,19 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label math menu nav noscript object select script "
-    "style svg template textarea title video".split()
+NO_TEXT = frozenset(
+    "audio button canvas datalist head iframe input label math noscript object select script style svg template textarea title video".split()
 )
+LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
 # Left out unless they belong to an article, where a header holds the title.
 LEFT_OUT_OUTSIDE = frozenset(["header"])
 LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+# Whole class names and ids: "has-sidebar" and "comments-open" say something about the page around them.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])"
+    r"(?:(?:site|page|main|top|primary|secondary|left|right)[_-]?)?"
+    r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+    r"(?:[_-](?:\d+|area|banner|bar|box|buttons?|form|icons?|inner|items?|links?|list|menu|notice|popup|posts|section|signup|slot|unit|widget))?"
 )
 # An element of the first kind ends at the start of one of the second, unless a third is in between.
 ENDED_BY = {
@@ -67,6 +73,8 @@ class Element:
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    aside: bool = False  # a menu, advert or the like, by its tag, role or name
+    marked: bool = False  # is or holds an article or main
 
 
 class PageReader(HTMLParser):
@@ -77,7 +85,7 @@ class PageReader(HTMLParser):
         self.elements = [Element("html", -1, 0)]
         self.pieces: list[str | None] = []
         self.open = [0]
-        self.skipped: list[str] = []  # open tags from an element that is left out
+        self.skipped: list[str] = []  # open tags from an element without text
 
     def parse_html_declaration(self, i: int) -> int:
         """Odd declarations such as ``<![if]>`` are comments, as in browsers."""
@@ -98,17 +106,16 @@ class PageReader(HTMLParser):
             if tag in unless:
                 return None
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT:
             return True
-        inside = any(self.elements[i].tag == "article" for i in self.open)
-        if tag in LEFT_OUT_OUTSIDE and not inside:
+        if tag in LEFT_OUT_OUTSIDE and not any(self.elements[i].tag == "article" for i in self.open):
             return True
-        if tag in ("html", "body", "article", "main"):
+        if not attrs or tag in ("html", "body", "article", "main"):
             return False
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
-        return "hidden" in given or (given.get("role") or "").lower() in LEFT_OUT_ROLES or bool(LEFT_OUT_NAMES.search(names))
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
+        return "hidden" in given or (given.get("role") or "").lower() in LEFT_OUT_ROLES or any(map(LEFT_OUT_NAMES.fullmatch, names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -124,12 +131,12 @@ class PageReader(HTMLParser):
             self._close_last(*ENDED_BY[tag])
         if tag in VOID:
             self.pieces.append(None if tag == "hr" else " " if tag == "br" else "")
-        elif self._left_out(tag, attrs):
+        elif tag in NO_TEXT:
             self.skipped.append(tag)
         elif tag != "html":
             if tag in BLOCKS:
                 self.pieces.append(None)
-            self.elements.append(Element(tag, self.open[-1], len(self.pieces)))
+            self.elements.append(Element(tag, self.open[-1], len(self.pieces), aside=self._aside(tag, attrs)))
             self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -151,8 +158,9 @@ class PageReader(HTMLParser):
 
 
 def measure(elements: list[Element]) -> None:
-    """Fill in densities and their sums; children come after their parents in the list."""
+    """Fill in what lies in each element, and its density; children come after their parents in the list."""
     for element in reversed(elements):
+        element.marked |= element.tag in ("article", "main")
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.link_tags + 1
         if element.parent >= 0:
@@ -161,6 +169,7 @@ def measure(elements: list[Element]) -> None:
             parent.tags += element.tags + 1
             parent.link_chars += element.link_chars
             parent.link_tags += element.link_tags
+            parent.marked |= element.marked
     body = elements[0]
     linked = body.link_chars / max(body.chars, 1)
     for element in elements:
@@ -170,30 +179,43 @@ def measure(elements: list[Element]) -> None:
             tags = max(element.tags, 1)
             ratio = element.chars / max(element.link_chars, 1) * tags / max(element.link_tags, 1)
             element.density = element.chars / tags * math.log(max(ratio, 1.0)) / math.log(base + 1)
-        if element.parent >= 0:
-            elements[element.parent].density_sum += element.density
 
 
-def content(elements: list[Element]) -> list[Element]:
-    """The elements that hold the main text, in page order."""
+def content(elements: list[Element]) -> tuple[list[Element], list[Element]]:
+    """The elements that hold the main text, and those to leave out of them, both in page order."""
     measure(elements)
-    best = at = max(range(len(elements)), key=lambda i: (elements[i].density_sum or elements[i].density, -i))
-    threshold = elements[best].density
-    while at > 0:
-        at = elements[at].parent
-        threshold = min(threshold, elements[at].density)
-        if elements[at].tag == "article":
-            best = at
-    chosen = elements[best]
-    if chosen.tag in ("article", "html", "body"):
-        return [chosen]
-    # Neighbours of the chosen element and of what encloses it, if as dense.
-    path = {best}
-    while best > 0:
-        best = elements[best].parent
-        path.add(best)
-    beside = [e for i, e in enumerate(elements) if i not in path and e.parent in path and elements[e.parent] is not chosen]
-    return sorted([chosen, *(e for e in beside if e.density >= threshold)], key=lambda e: e.start)
+    unlinked = elements[0].chars - elements[0].link_chars
+    in_aside: list[bool] = []
+    for e in elements:
+        in_aside.append(e.aside or (e.parent >= 0 and in_aside[e.parent]))
+    own = [e for i, e in enumerate(elements) if e.tag in ("article", "main") and e.chars > e.link_chars and not in_aside[i]]
+    most = [
+        e.aside and 2 * (e.chars - e.link_chars) > unlinked and all(o.start <= e.start and e.end <= o.end for o in own if not e.marked)
+        for e in elements
+    ]
+    closed: list[bool] = []  # in a menu, advert or the like that can't hold the main text
+    for i, element in enumerate(elements):
+        closed.append((element.parent >= 0 and closed[element.parent]) or (element.aside and not element.marked and not most[i]))
+        if element.parent >= 0 and not closed[i]:
+            elements[element.parent].density_sum += element.density
+    best = max((i for i in range(len(elements)) if not closed[i]), key=lambda i: (elements[i].density_sum or elements[i].density, -i))
+    path = [best]
+    while path[-1] > 0:
+        path.append(elements[path[-1]].parent)
+    on_path = set(path)
+    left_out = [e for i, e in enumerate(elements) if e.aside and not most[i] and i not in on_path]
+    whole = {tag: i for i in path for tag in [elements[i].tag]}  # the outermost of each tag
+    chosen = whole.get("article", best)
+    # Comments can be articles with more text than the page's own, which then lies around them.
+    if elements[chosen].tag == "article" and not any(elements[i].aside for i in path[path.index(chosen) :]):
+        return [elements[chosen]], left_out
+    chosen = whole.get("main", chosen)
+    if elements[chosen].tag in ("main", "html", "body"):
+        return [elements[chosen]], left_out
+    threshold = min(elements[i].density for i in path)
+    above = set(path[path.index(chosen) + 1 :])
+    beside = [e for i, e in enumerate(elements) if e.parent in above and i not in on_path and not closed[i] and e.density >= threshold]
+    return sorted([elements[chosen], *beside], key=lambda e: e.start), left_out
 
 
 def main_text(html: str) -> str:
@@ -202,9 +224,15 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader._close(0)
+    found, left_out = content(reader.elements)
+    pieces, done = reader.pieces, 0
+    for element in left_out:
+        if element.end > done:
+            pieces[element.start : element.end] = [""] * (element.end - element.start)
+            done = element.end
     blocks: list[list[str]] = [[]]
-    for element in content(reader.elements):
-        for piece in [None, *reader.pieces[element.start : element.end]]:
+    for element in found:
+        for piece in [None, *pieces[element.start : element.end]]:
             if piece is None:
                 blocks.append([])
             else:
