@@ -5,7 +5,7 @@ them are links. Content is where densities add up: the element whose children ha
 the greatest sum is taken, and its path to ``body`` gives the threshold, the least
 density on it, above which other elements count as content too (Sun, Song and Liao,
 "DOM Based Content Extraction via Text Density"). An ``article`` or ``main`` that holds
-the greatest sum is taken whole.
+the greatest sum is taken whole, and so are the blocks around an element in neither.
 
 Scripts and controls are never text. Menus, forms, adverts and the like, known by their
 tag, role or name, count in the densities but are left out of the result. Layouts use
@@ -37,6 +37,7 @@ BLOCKS = frozenset(
 NO_TEXT = frozenset(
     "audio button canvas datalist head iframe input label math noscript object select script style svg template textarea title video".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
 # Left out unless they belong to an article, where a header holds the title.
 LEFT_OUT_OUTSIDE = frozenset(["header"])
@@ -214,7 +215,13 @@ def content(elements: list[Element]) -> tuple[list[Element], list[Element]]:
         return [elements[chosen]], left_out
     threshold = min(elements[i].density for i in path)
     above = set(path[path.index(chosen) + 1 :])
-    beside = [e for i, e in enumerate(elements) if e.parent in above and i not in on_path and not closed[i] and e.density >= threshold]
+    around = elements[chosen].parent
+
+    def belongs(e: Element) -> bool:
+        near = e.parent == around or e.tag in HEADINGS
+        return e.density >= threshold or (near and 2 * e.link_chars < e.chars)
+
+    beside = [e for i, e in enumerate(elements) if e.parent in above and i not in on_path and not closed[i] and belongs(e)]
     return sorted([elements[chosen], *beside], key=lambda e: e.start), left_out
 
 
