@@ -1,12 +1,12 @@
 """Near-duplicate texts: every pair whose word n-grams overlap by the given Jaccard similarity.
 
 1. Texts with the same set of n-grams are copies; one of them stands for all.
-2. A MinHash LSH forest proposes links. Each tree keeps some hash values of every
-   text as a path, and the sorted paths are its trie: texts that share a long prefix
-   lie side by side. Each text meets its neighbours from the longest shared prefix
-   down to the shortest one that the target recall needs, and the whole signatures
-   of the two decide whether the link stands as a proposal. Proposals grow with the
-   number of texts, not of pairs.
+2. MinHash LSH proposes links. Each tree keeps some hash values of every text, and
+   texts that agree in all of them share a run. Their number is such that a pair of the
+   given similarity shares a run in some tree with the target recall. Within a run the
+   whole signatures are compared until every text is linked, if only through others,
+   to all that are alike. No pair of a run is passed over, however many texts it has;
+   long runs, as of texts from one template, are compared in pairs of blocks.
 3. Connected proposals form a group. Within a group all pairs are compared exactly,
    in blocks of bounded size, and only counts and a spanning set of links come out.
    So no link inside a group depends on the hashes. The price is that comparisons
@@ -20,6 +20,7 @@ null ones included, are alone. Rows that repeat a ``doc_id`` count once.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,7 +36,8 @@ SIMILARITY = 0.8
 TREES = 12
 DEPTH = 8
 TARGET_RECALL = 0.995
-NEIGHBOURS = 6
+# Runs with more texts than this are compared in blocks of about this size.
+RUN_TEXTS = 4_000
 # Signatures that agree less than this below the similarity don't belong to a link (over three deviations).
 SIGNATURE_SLACK = 0.14
 BLOCK_BYTES = 4_000_000
@@ -93,35 +95,72 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", sketch(word_hashes(F.col("text"))).alias("s")).select("doc_id", "s.copies", "s.sketch")
 
 
+def _spanning_links(sketches: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of texts and of others alike to them, enough to connect all that are connected.
+
+    A text is compared with those that no link has reached yet, so texts that are
+    mostly alike take few comparisons.
+    """
+    left, reached = np.arange(len(sketches)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        at = reached.pop()
+        alike = (sketches[left] == sketches[at]).mean(axis=1) >= least
+        if alike.any():
+            yield at, left[alike]
+            reached.extend(left[alike])
+            left = left[~alike]
+
+
 def _proposals(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between texts that are neighbours in some tree and alike in signature."""
-    prefix = 2 * shortest_prefix(similarity)
-    path = 2 * DEPTH
-    trees = F.array(
-        *(F.concat(F.lit(bytes([t])), F.substring("sketch", path * t + 1, path)) for t in range(TREES))
+    """Links ``a``, ``b`` that connect all texts which share a run and are alike in signature."""
+    prefix, path = 2 * shortest_prefix(similarity), 2 * DEPTH
+    least = similarity - SIGNATURE_SLACK
+    trees = F.array(*(F.concat(F.lit(bytes([t])), F.substring("sketch", path * t + 1, prefix)) for t in range(TREES)))
+    # At most a row for each RUN_TEXTS texts and tree, so small enough to broadcast.
+    long_runs = (
+        sketches.select(F.explode(trees).alias("run"))
+        .groupBy("run")
+        .count()
+        .filter(F.col("count") > RUN_TEXTS)
+        .select("run", F.ceil(F.col("count") / RUN_TEXTS).cast("int").alias("blocks"))
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    # A text meets every block, its own included, in the group of that pair of blocks.
+    spread = (
+        sketches.select("doc_id", "sketch", F.explode(trees).alias("run"))
+        .join(F.broadcast(long_runs), "run", "left")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("doc_id", "sketch", "run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, paths, sketches = np.empty(0, np.int64), np.empty(0, f"S{prefix + 1}"), np.empty((0, TREES * DEPTH), ">u2")
-        for batch in batches:
-            new = np.frombuffer(b"".join(batch["sketch"]), ">u2").reshape(-1, TREES * DEPTH)
-            key = np.frombuffer(b"".join(p[: prefix + 1] for p in batch["path"]), np.uint8).reshape(-1, prefix + 1)
-            key = np.ascontiguousarray(key).view(f"V{prefix + 1}")[:, 0]
-            ids = np.concatenate([ids, batch["doc_id"]])
-            paths = key if not len(paths) else np.concatenate([paths, key])
-            sketches = np.concatenate([sketches, new])
-            found = []
-            for step in range(1, NEIGHBOURS + 1):
-                near = np.flatnonzero(paths[step:] == paths[:-step])
-                alike = (sketches[near] == sketches[near + step]).mean(axis=1) >= similarity - SIGNATURE_SLACK
-                found.append(np.column_stack([ids[near[alike]], ids[near[alike] + step]]))
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-            ids, paths, sketches = ids[-NEIGHBOURS:], paths[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            run, low, high = rows["run"].to_numpy(), rows["low"].to_numpy(), rows["high"].to_numpy()
+            new = (run[1:] != run[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+            starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+            if batch is not None:  # the last group may go on in the next batch
+                rest = rows.iloc[starts[-2] :]
+                starts = starts[:-1]
+            ids, found = rows["doc_id"].to_numpy(), []
+            values = rows["sketch"].to_numpy()
+            for i in np.flatnonzero(np.diff(starts) > 1):
+                start, end = starts[i], starts[i + 1]
+                group = np.frombuffer(b"".join(values[start:end]), ">u2").reshape(end - start, -1)
+                for at, others in _spanning_links(group, least):
+                    found.append(np.column_stack([np.full(len(others), ids[start + at]), ids[start + others]]))
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return (
-        sketches.select("doc_id", "sketch", F.explode(trees).alias("path"))
-        .repartitionByRange("path", "doc_id")
-        .sortWithinPartitions("path", "doc_id")
+        spread.repartition("run", "low", "high")
+        .sortWithinPartitions("run", "low", "high")
         .mapInPandas(compare, "a long, b long")
         .distinct()
     )

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from creatorlake.llm import jaccard_join
 
 from .conftest import prose
@@ -47,3 +49,15 @@ def test_one_of_each_class_stays(odd_docs, no_docs):
 def test_prefix_reaches_the_recall():
     d = jaccard_join.shortest_prefix(0.8, 0.995)
     assert 1 - (1 - 0.8**d) ** jaccard_join.TREES >= 0.995 > 1 - (1 - 0.8 ** (d + 1)) ** jaccard_join.TREES
+
+
+def test_all_texts_that_share_a_prefix_are_compared(spark, monkeypatch):
+    """Two alike texts are found among many others of the same prefix, in one block or several."""
+    values = np.random.default_rng(1).integers(0, 2**16, (40, jaccard_join.TREES * jaccard_join.DEPTH)).astype(">u2")
+    values[:, : jaccard_join.DEPTH] = 7
+    values[39] = values[0]
+    values[39, jaccard_join.DEPTH :: jaccard_join.DEPTH] += 1  # they share a prefix in the first tree only
+    sketches = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(values)], "doc_id long, sketch binary")
+    for size in (4_000, 9):
+        monkeypatch.setattr(jaccard_join, "RUN_TEXTS", size)
+        assert {frozenset(r) for r in jaccard_join._proposals(sketches, 0.8).collect()} == {frozenset([0, 39])}
