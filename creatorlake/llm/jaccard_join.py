@@ -173,13 +173,16 @@ def _exact_links(texts: DataFrame, n: int, similarity: float) -> DataFrame:
     result has ``a`` and either the linked documents ``n`` or a linked text ``b``.
     """
     sizes = texts.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    blocks = sizes.select("component", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # At most a row for each BLOCK_BYTES of text, so small enough to broadcast: the texts of a group never meet in one task.
+    large = sizes.filter(F.col("bytes") > BLOCK_BYTES)
+    large = large.select("component", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # A text meets every block, its own included, in the task of that pair of blocks.
     spread = (
-        texts.join(blocks, "component")
+        texts.join(F.broadcast(large), "component", "left")
         .withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "component",
             F.least("block", "other").alias("low"),

@@ -61,3 +61,14 @@ def test_all_texts_that_share_a_prefix_are_compared(spark, monkeypatch):
     for size in (4_000, 9):
         monkeypatch.setattr(jaccard_join, "RUN_TEXTS", size)
         assert {frozenset(r) for r in jaccard_join._proposals(sketches, 0.8).collect()} == {frozenset([0, 39])}
+
+
+def test_texts_of_a_group_are_not_gathered_before_they_are_spread(spark):
+    texts = spark.createDataFrame([(1, "a b", 1, 1)], "doc_id long, text string, component long, n_copies long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jaccard_join._exact_links(texts, 5, 0.8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
