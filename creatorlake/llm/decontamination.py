@@ -4,7 +4,8 @@ A seed is a fixed mask over consecutive words that ignores some places, so a pas
 is still found when words at ignored places were replaced. Seeds of all documents
 meet those of the benchmark in a hash join. Around each hit the item is laid over
 the document: a document is contaminated if at least ``MIN_SHARE`` of the item's words
-within ``REACH`` of the seed are in place.
+within ``REACH`` of the seed are in place, or ``MIN_RUN`` of them in a row, which is a
+quote of a part of the item.
 
 Only benchmark seeds are broadcast, in blocks of at most ``BLOCK_WORDS`` words of
 benchmark text or about 70 MB; a larger benchmark means more passes over the
@@ -26,6 +27,7 @@ from creatorlake.llm.common import read
 MASKS = ("1110111", "11011011", "10111101")
 MIN_WORDS = 8
 MIN_SHARE = 0.5
+MIN_RUN = 13
 REACH = 24
 BLOCK_WORDS = 50_000
 
@@ -87,30 +89,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 near.alias("near"),
                 F.greatest(-left, F.lit(0)).alias("missing"),
             )
-            .select("doc_id", "item_id", "start", _in_place().alias("n_matched"), F.size("around").alias("n_compared"))
+            .select("doc_id", "item_id", "start", _in_place().alias("in_place"), F.size("around").alias("n_compared"))
+            .withColumn("n_matched", F.length(F.replace("in_place", F.lit("0"), F.lit(""))))
         )
     share = F.col("n_matched") / F.col("n_compared")
-    best = F.max(F.struct(share.alias("share"), "n_matched", (-F.col("start")).alias("back"), "n_compared")).alias("best")
+    quoted = F.col("in_place").contains("1" * MIN_RUN)
+    enough = (share >= MIN_SHARE) | quoted
+    best = F.max(F.struct(enough.alias("enough"), share.alias("share"), "n_matched", (-F.col("start")).alias("back"), "n_compared")).alias("best")
     return (
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "item_id")
         .agg(best)
-        .filter(F.col("best.share") >= MIN_SHARE)
+        .filter("best.enough")
         .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_matched", "best.n_compared")
     )
 
 
 def _in_place() -> Column:
-    """How many of the item's words ``around`` the seed are at the same place ``near`` it in the document.
+    """A 1 for each of the item's words ``around`` the seed that is at the same place ``near`` it in the document, else a 0.
 
     The first ``missing`` of them would lie before the document's first word.
     """
 
     def same(word: Column, i: Column) -> Column:
         at = i - F.col("missing")
-        return (at >= 0) & (at < F.size("near")) & F.coalesce(F.get("near", at) == word, F.lit(False))
+        there = (at >= 0) & (at < F.size("near")) & F.coalesce(F.get("near", at) == word, F.lit(False))
+        return F.when(there, "1").otherwise("0")
 
-    return F.size(F.filter("around", same))
+    return F.array_join(F.transform("around", same), "")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def test_passages_are_found_though_words_changed(spark, monkeypatch):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_quotes_of_thirteen_words_are_found(spark):
+    item = prose(200, 60)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    quotes = [item.split()[start : start + size] for start, size in ((0, 13), (20, 13), (47, 13), (20, 12))]
+    docs = spark.createDataFrame([(i, f"{prose(i)} {' '.join(q)} {prose(50 + i)}") for i, q in enumerate(quotes)], "doc_id long, text string")
+    found = {(r["doc_id"], r["start"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 80), (1, 60), (2, 33)}
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     items = odd_docs.selectExpr("doc_id AS item_id", "text")
     assert {(0, 0)} & {(r[0], r[1]) for r in decontamination.find_leaks(odd_docs, items).collect()} == set()
