@@ -10,7 +10,7 @@ store that ``pyarrow.fs`` opens by URI. Each record is a gzip member, as is usua
 
 Of records with equal payloads of at least ``MIN_REVISIT`` bytes, the one with the least
 ``page_id`` is a response and the others are revisits that refer to it without payload.
-Null pages count as empty.
+Null pages count as empty. Pages without a ``page_id`` are responses under a random record ID.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ GAP_BYTES = 64_000
 NO_DATE = "1970-01-01T00:00:00Z"
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_INDEX = "page_id long, url string, digest string, archive string, offset long, length long"
+# Ids are text in pandas, where whole numbers beside nulls would become floats.
+_INDEX = "page_id string, url string, digest string, archive string, offset long, length long"
 
 
 def plan_records(pages: DataFrame) -> DataFrame:
@@ -48,12 +49,12 @@ def plan_records(pages: DataFrame) -> DataFrame:
     return digests.join(first.filter("n > 1"), "digest", "left").select("page_id", "digest", refers_to.alias("refers_to"))
 
 
-def record(page_id: int, url: str, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record, uncompressed."""
     block = _HTTP + (html.encode("utf-8", "surrogatepass") if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -77,8 +78,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = NO_DATE) -> DataFr
     """Write a record for every page below ``folder``, a URI, and return the index."""
     planned = plan_records(pages).withColumnRenamed("page_id", "_id").withColumnRenamed("digest", "_digest")
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.join(planned, (F.col("page_id") == F.col("_id")) & (F.sha2(payload, 256) == F.col("_digest"))).select(
-        "page_id",
+    rows = pages.join(planned, F.col("page_id").eqNullSafe(F.col("_id")) & (F.sha2(payload, 256) == F.col("_digest"))).select(
+        F.col("page_id").cast("string").alias("page_id"),
         F.coalesce("url", F.lit("")).alias("url"),
         F.when(F.col("refers_to").isNull(), payload).otherwise("").alias("html"),
         F.col("_digest").alias("digest"),
@@ -95,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = NO_DATE) -> DataFr
             places = []
             for page_id, url, html, digest, refers_to in batch.itertuples(index=False):
                 deflate = zlib.compressobj(1, wbits=31)
-                member = deflate.compress(record(page_id, url, html, digest, refers_to and int(refers_to), date)) + deflate.flush()
+                member = deflate.compress(record(page_id and int(page_id), url, html, digest, refers_to and int(refers_to), date)) + deflate.flush()
                 out.write(member)
                 places.append((offset, len(member)))
                 offset += len(member)
@@ -105,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = NO_DATE) -> DataFr
         if out is not None:
             out.close()
 
-    return saved(rows.mapInPandas(write, _INDEX))
+    return saved(rows.mapInPandas(write, _INDEX).withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -118,8 +119,8 @@ def read_records(index: DataFrame) -> DataFrame:
             data = file.read_at(last - first, first)
         for offset, length in wanted:
             fields, payload = parse(zlib.decompress(data[offset - first : offset - first + length], wbits=31))
-            number = {name: re.sub(r"\D", "", fields.get(name, "")) or None for name in ("WARC-Record-ID", "WARC-Refers-To")}
-            yield int(number["WARC-Record-ID"]), fields["WARC-Type"], number["WARC-Refers-To"], fields["WARC-Payload-Digest"][7:], payload
+            own, other = (re.fullmatch("<urn:page:(.*)>", fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
+            yield own and own[1], fields["WARC-Type"], other and other[1], fields["WARC-Payload-Digest"][7:], payload
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,8 +138,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
     return places.mapInPandas(
-        run, "page_id long, record_type string, refers_to string, digest string, payload binary"
-    ).withColumn("refers_to", F.col("refers_to").cast("long"))
+        run, "page_id string, record_type string, refers_to string, digest string, payload binary"
+    ).withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
