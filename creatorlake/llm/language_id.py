@@ -137,9 +137,12 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
     one window at a hashed place of each.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    labelled = labelled.filter(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    # Every task offers its first rows to the driver, so those that can't be among the first of all stay behind.
+    share = min((sample + 10 * sample**0.5) / max(labelled.count(), 1), 1)
     rows = (
-        labelled.filter(F.col("lang").isNotNull() & has_letter(F.col("text")))
-        .select(F.xxhash64("doc_id").alias("order"), F.substring("text", start, F.lit(WINDOW)).alias("text"), "lang")
+        labelled.select(F.xxhash64("doc_id").alias("order"), F.substring("text", start, F.lit(WINDOW)).alias("text"), "lang")
+        .filter(F.col("order") <= int(share * (2**64 - 1)) - 2**63)
         .sort("order", "lang", "text")
         .limit(sample)
         .collect()
