@@ -10,9 +10,10 @@ quote of a part of the item.
 Only benchmark seeds are broadcast, in blocks of at most ``BLOCK_WORDS`` words of
 benchmark text or about 70 MB; a larger benchmark means more passes over the
 documents, not a larger broadcast. Document texts are never shuffled. Words are
-lower-case runs of letters and digits. Items under ``MIN_WORDS`` words occur in
-ordinary text and are not searched for; null texts hold nothing. Everything is
-built-in column functions.
+lower-case runs of letters and digits. Items shorter than a mask, under ``MIN_WORDS``
+words, must be there word for word. Those under ``min_quote`` words, which ordinary text
+has too, count only where they are the whole document. Null texts hold nothing, and items
+without a word are in no document. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from creatorlake.llm.common import read
 
 MASKS = ("1110111", "11011011", "10111101")
 MIN_WORDS = 8
+MIN_QUOTE = 5
 MIN_SHARE = 0.5
 MIN_RUN = 13
 REACH = 24
@@ -53,15 +55,34 @@ def _seeded(texts: DataFrame, *keep: str) -> DataFrame:
     return places.select(*keep, "hashes", "at", F.explode(_seeds(F.col("hashes"), F.col("at"))).alias("seed"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _short_leaks(texts: DataFrame, items: DataFrame, min_quote: int) -> list[DataFrame]:
+    """Where items of fewer than ``MIN_WORDS`` words stand, in blocks like the longer ones; a pass for each of their lengths."""
+    found = []
+    for row in items.groupBy(F.size("hashes").alias("length")).count().sort("length").collect():
+        length, blocks = row["length"], -(-row["length"] * row["count"] // BLOCK_WORDS)
+        places = F.sequence(F.lit(0), F.size("hashes") - length)
+        fits = F.size("hashes") >= length if length >= min_quote else F.size("hashes") == length
+        quote = F.xxhash64(*(F.get("hashes", F.col("start") + i) for i in range(length)))
+        quotes = texts.filter(fits).select("doc_id", "hashes", F.explode(places).alias("start")).select("doc_id", "start", quote.alias("quote"))
+        for block in range(blocks):
+            key = F.xxhash64(*(F.get("hashes", F.lit(i)) for i in range(length)))
+            part = items.filter((F.size("hashes") == length) & (F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block))
+            hits = quotes.join(F.broadcast(part.select("item_id", key.alias("quote"))), "quote")
+            n = F.lit(length)
+            found.append(hits.groupBy("doc_id", "item_id").agg(F.min("start").alias("start")).select("*", n.alias("n_matched"), n.alias("n_compared")))
+    return found
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_quote: int = MIN_QUOTE) -> DataFrame:
     """Where items lie in documents: ``doc_id``, ``item_id``, ``start``, ``n_matched`` and ``n_compared``.
 
     ``start`` is the word of the document at which the item begins, or would begin
     if its first words are missing; the counts are those of the best hit.
     """
     long_enough = F.size("hashes") >= MIN_WORDS
-    texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes")).filter(long_enough)
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).filter(long_enough).distinct()
+    all_texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
+    all_items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).distinct()
+    texts, items = all_texts.filter(long_enough), all_items.filter(long_enough)
     total = items.agg(F.sum(F.size("hashes"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS) or 1
     first = F.greatest(F.col("at") - REACH, F.lit(0))
@@ -96,13 +117,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     quoted = F.col("in_place").contains("1" * MIN_RUN)
     enough = (share >= MIN_SHARE) | quoted
     best = F.max(F.struct(enough.alias("enough"), share.alias("share"), "n_matched", (-F.col("start")).alias("back"), "n_compared")).alias("best")
-    return (
+    long_leaks = (
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "item_id")
         .agg(best)
         .filter("best.enough")
         .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_matched", "best.n_compared")
     )
+    return reduce(DataFrame.union, _short_leaks(all_texts, all_items.filter(~long_enough & (F.size("hashes") > 0)), min_quote), long_leaks)
 
 
 def _in_place() -> Column:

@@ -41,3 +41,15 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     kept = decontamination.drop_contaminated(odd_docs, items.limit(0))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert decontamination.drop_contaminated(no_docs, items).count() == 0
+
+
+def test_short_items_must_stand_word_for_word(spark, monkeypatch):
+    """Five words are found anywhere, fewer only as a whole document."""
+    items = ["Five words are enough here", "only three words", "?!", None, "one two three four five six seven"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [items[0], f"{prose(1)} {items[0].lower()}! {prose(2)} {items[0]}", "five words were enough here", "Only three, words", f"{items[1]} more", None, items[4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for words in (50_000, 3):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", words)
+        found = {tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()}
+        assert found == {(0, 0, 0, 5, 5), (1, 0, 80, 5, 5), (3, 1, 0, 3, 3), (6, 4, 0, 7, 7)}
