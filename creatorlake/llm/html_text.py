@@ -35,8 +35,13 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 NO_TEXT = frozenset(
-    "audio button canvas datalist head iframe input label math noscript object select script style svg template textarea title video".split()
+    "annotation audio button canvas datalist head iframe input label noscript object select script style svg template textarea title "
+    "video".split()
 )
+# Other elements without text end where an element around them does, and the first of these at the latest where a paragraph starts.
+KEPT_CLOSED = frozenset("iframe object select template".split())
+CONTROLS = frozenset("button label".split())
+PARAGRAPHS = frozenset("article blockquote h1 h2 h3 h4 h5 h6 main ol p pre section table ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
 # Left out unless they belong to an article, where a header holds the title.
@@ -45,9 +50,10 @@ LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo d
 # Whole class names and ids: "has-sidebar" and "comments-open" say something about the page around them.
 LEFT_OUT_NAMES = re.compile(
     r"(?:(?:site|page|main|top|primary|secondary|left|right)[_-]?)?"
-    r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|"
+    r"(?:ads?|advert\w*|banners?|breadcrumbs?|(?:(?:article|blog|entry|post|reader|user)[_-])?comments?|cookies?|consent|disqus|footer|"
+    r"menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?:[_-](?:\d+|area|banner|bar|box|buttons?|form|icons?|inner|items?|links?|list|menu|notice|popup|posts|section|signup|slot|unit|widget))?"
+    r"(?:[_-](?:\d+|area|banner|bar|box|buttons?|form|icons?|inner|items?|links?|list|menu|notice|popup|posts|section|signup|slot|thread|unit|widget))?"
 )
 # An element of the first kind ends at the start of one of the second, unless a third is in between.
 ENDED_BY = {
@@ -120,8 +126,8 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            # The body starts even if the head was never closed.
-            if tag != "body" or self.skipped[0] != "head":
+            # The body starts even if the head was never closed, and so does a paragraph after a label.
+            if not (tag == "body" and self.skipped[0] == "head") and not (tag in PARAGRAPHS and self.skipped[0] in CONTROLS):
                 if tag not in VOID:
                     self.skipped.append(tag)
                 return
@@ -141,14 +147,21 @@ class PageReader(HTMLParser):
             self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas can be closed by their own tag; elsewhere the slash means nothing.
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             if tag in self.skipped:
                 while self.skipped.pop() != tag:
                     pass
-        elif tag not in ("html", "body"):
+                return
+            around = tag in BLOCKS and any(self.elements[i].tag == tag for i in self.open)
+            if not around or not KEPT_CLOSED.isdisjoint(self.skipped):
+                return
+            self.skipped.clear()
+        if tag not in ("html", "body"):
             # A stray end tag of an inline element doesn't end the block around it.
             self._close_last({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 

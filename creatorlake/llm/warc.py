@@ -32,6 +32,8 @@ MIN_REVISIT = 100
 # Ranges are read together up to this size, across gaps up to the second.
 READ_BYTES = 8_000_000
 GAP_BYTES = 64_000
+# Archive bytes that one task reads, about.
+TASK_BYTES = 32_000_000
 # Pages carry no time of their own.
 NO_DATE = "1970-01-01T00:00:00Z"
 
@@ -136,7 +138,8 @@ def read_records(index: DataFrame) -> DataFrame:
                         wanted = []
                     wanted.append(place)
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return places.mapInPandas(
         run, "page_id string, record_type string, refers_to string, digest string, payload binary"
     ).withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
@@ -147,13 +150,14 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = re.sub("^file:/+", "file:///", f"{ensure_checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}")
     index = write_archives(read(spark, tables_dir, "pages", "page_id", "url", "html"), folder)
     size, digest = F.octet_length("payload").cast("long"), F.sha2("payload", 256)
-    records = saved(read_records(index).select("page_id", "record_type", "refers_to", size.alias("size"), digest.alias("sha256")))
+    records = saved(read_records(index).select("page_id", "record_type", "refers_to", "digest", size.alias("size"), digest.alias("sha256")))
     responses = records.filter("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("size").alias("payload_bytes"), F.col("sha256").alias("payload_digest")
     )
-    revisits = records.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    # The digest too, for pages of different payloads that share a page_id.
+    revisits = records.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to", F.col("digest").alias("payload_digest"))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     found = responses.select(
         F.col("refers_to").alias("page_id"), "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")
     )
-    return found.unionByName(revisits.join(responses.distinct(), "refers_to").select(columns))
+    return found.unionByName(revisits.join(responses.distinct(), ["refers_to", "payload_digest"]).select(columns))
