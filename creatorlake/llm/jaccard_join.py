@@ -15,7 +15,8 @@
 4. Texts joined by exact links are one class, named by its least ``doc_id``.
 
 A text shorter than ``n`` words has one n-gram, all of it. Texts without a word,
-null ones included, are alone. Rows that repeat a ``doc_id`` count once.
+null ones included, are alone, and so are rows without a ``doc_id``. Rows that repeat a
+``doc_id`` count once.
 """
 
 from __future__ import annotations
@@ -40,7 +41,11 @@ TARGET_RECALL = 0.995
 RUN_TEXTS = 4_000
 # Signatures that agree less than this below the similarity don't belong to a link (over three deviations).
 SIGNATURE_SLACK = 0.14
+# Within a group, texts are compared in blocks of at most about so many bytes and texts.
 BLOCK_BYTES = 4_000_000
+BLOCK_TEXTS = 1_000
+# Pairs whose overlaps are counted at once.
+STRIP_PAIRS = 2_000_000
 
 _random = np.random.default_rng(23)
 _FACTORS = _random.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +97,8 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
             out.append((same, signature(grams)) if len(grams) else (None, None))
         return pd.DataFrame(out, columns=["copies", "sketch"])
 
-    return docs.select("doc_id", sketch(word_hashes(F.col("text"))).alias("s")).select("doc_id", "s.copies", "s.sketch")
+    sketched = docs.select("doc_id", sketch(word_hashes(F.col("text"))).alias("s"))
+    return sketched.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("s.copies")).alias("copies"), "s.sketch")
 
 
 def _spanning_links(sketches: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,16 +172,52 @@ def _proposals(sketches: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def shared_ngrams(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each text of ``rows`` shares with each of ``columns``; all are sorted and distinct.
+
+    N-grams that many texts hold are multiplied as a dense matrix; for the others, which
+    are most, the pairs of texts that hold them are listed.
+    """
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    grams, row_of, column_of = np.concatenate([*rows, *columns]), *(
+        np.repeat(np.arange(len(texts)), [len(text) for text in texts]) for texts in (rows, columns)
+    )
+    ids = np.unique(grams, return_inverse=True)[1]
+    row_ids, column_ids = ids[: len(row_of)], ids[len(row_of) :]
+    held = np.bincount(column_ids, minlength=len(ids) and ids.max() + 1)
+    common = np.flatnonzero(held > max(len(columns) / 8, 1))
+    for start in range(0, len(common), 512):
+        place = np.full(len(held), -1)
+        place[common[start : start + 512]] = np.arange(len(common[start : start + 512]))
+        dense = []
+        for texts, of, own in ((rows, row_of, row_ids), (columns, column_of, column_ids)):
+            matrix, at = np.zeros((len(texts), 512), np.float32), place[own]
+            matrix[of[at >= 0], at[at >= 0]] = 1
+            dense.append(matrix)
+        shared += dense[0] @ dense[1].T
+    held[common] = 0
+    # Holders of the other n-grams, one n-gram after the other.
+    column_of = column_of[np.argsort(column_ids, kind="stable")]
+    first = np.concatenate([[0], np.bincount(column_ids, minlength=len(held)).cumsum()])[:-1]
+    wanted = np.flatnonzero(held[row_ids])
+    for part in np.array_split(wanted, held[row_ids[wanted]].sum() // STRIP_PAIRS + 1):
+        times = held[row_ids[part]]
+        within = np.arange(times.sum()) - np.repeat(times.cumsum() - times, times)
+        holders = column_of[np.repeat(first[row_ids[part]], times) + within]
+        shared += np.bincount(np.repeat(row_of[part], times) * len(columns) + holders, minlength=shared.size).reshape(shared.shape)
+    return shared
+
+
 def _exact_links(texts: DataFrame, n: int, similarity: float) -> DataFrame:
     """Links of each text, and a spanning set of pairs, from all pairs within each ``component``.
 
     ``texts`` has ``doc_id``, ``text``, ``component`` and ``n_copies``. A row of the
     result has ``a`` and either the linked documents ``n`` or a linked text ``b``.
     """
-    sizes = texts.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    # At most a row for each BLOCK_BYTES of text, so small enough to broadcast: the texts of a group never meet in one task.
-    large = sizes.filter(F.col("bytes") > BLOCK_BYTES)
-    large = large.select("component", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    sizes = texts.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("texts"))
+    wanted = F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.col("texts") / BLOCK_TEXTS)).cast("int")
+    # At most a row for each full block, so small enough to broadcast: the texts of a group never meet in one task.
+    large = sizes.select("component", wanted.alias("blocks")).filter("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # A text meets every block, its own included, in the task of that pair of blocks.
@@ -196,31 +238,25 @@ def _exact_links(texts: DataFrame, n: int, similarity: float) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         low, high = rows["low"].iat[0], rows["high"].iat[0]
-        sets = [frozenset(ngrams(hashes, n).tolist()) for hashes in rows["hashes"]]
         ids, copies, block = rows["doc_id"].to_numpy(), rows["n_copies"].to_numpy(), rows["block"].to_numpy()
-        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        counts, root, links = np.zeros(len(sets), np.int64), list(range(len(sets))), []
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
-
-        for at, i in enumerate(order):
-            a = sets[i]
-            for j in order[at + 1 :]:
-                b = sets[j]
-                if len(a) < similarity * len(b):
-                    break
-                if low != high and block[i] == block[j]:
-                    continue
-                shared = len(a & b)
-                if shared >= similarity * (len(a) + len(b) - shared):
-                    counts[i] += copies[j]
-                    counts[j] += copies[i]
-                    if top(i) != top(j):
-                        root[top(i)] = top(j)
-                        links.append((ids[i], ids[j]))
+        grams = [ngrams(hashes, n) for hashes in rows["hashes"]]
+        sizes = np.array([len(text) for text in grams])
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        counts, group, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        step = max(STRIP_PAIRS // max(len(right), 1), 1)
+        for strip in (left[start : start + step] for start in range(0, len(left) if len(right) else 0, step)):
+            shared = shared_ngrams([grams[i] for i in strip], [grams[i] for i in right])
+            alike = shared >= similarity * (sizes[strip, None] + sizes[right] - shared)
+            alike &= strip[:, None] != right
+            counts[strip] += alike @ copies[right]
+            if low != high:
+                counts[right] += copies[strip] @ alike
+            for i, found in zip(strip, alike):
+                # One link to each set of texts that no link has joined to this one yet.
+                apart = right[found & (group[right] != group[i])]
+                for j in apart[np.unique(group[apart], return_index=True)[1]]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
         counted = pd.DataFrame({"a": ids, "b": pd.NA, "n": counts})[counts > 0]
         linked = pd.DataFrame(links, columns=["a", "b"]).assign(n=0)
         return pd.concat([counted, linked]).astype({"a": "int64", "b": "Int64", "n": "int64"})

@@ -72,3 +72,29 @@ def test_texts_of_a_group_are_not_gathered_before_they_are_spread(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_shared_ngrams_are_counted(monkeypatch):
+    """Sets with common and rare members, counted at once or in small strips."""
+    random_ = np.random.default_rng(3)
+    texts = [np.unique(np.concatenate([random_.integers(0, 20, 9), random_.integers(20, 900, size)])).astype(np.uint64) for size in range(40)]
+    expected = [[len(np.intersect1d(a, b)) for b in texts[5:]] for a in texts]
+    for pairs in (2_000_000, 50):
+        monkeypatch.setattr(jaccard_join, "STRIP_PAIRS", pairs)
+        assert jaccard_join.shared_ngrams(texts, texts[5:]).tolist() == expected
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    texts = [changed(prose(7, 120), i % 9, i) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 12)
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == by_hand(texts)
+
+
+def test_a_missing_id_leaves_large_ids_alone(spark):
+    """Ids beyond the whole numbers that a float holds; the row without an id is alone."""
+    text = prose(8, 120)
+    docs = spark.createDataFrame([(2**60 + 1, text), (2**60 + 2, changed(text, 1, 1)), (None, text)], "doc_id long, text string")
+    got = {(r["doc_id"], r["class_id"], r["n_links"]) for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == {(2**60 + 1, 2**60 + 1, 1), (2**60 + 2, 2**60 + 1, 1), (None, None, 0)}
