@@ -7,10 +7,10 @@ UDFs return raw strings only; every later step (filters, parsing of counts,
 handle extraction, joins) is a native Spark expression.
 
 Tree building follows what a browser does for the cases captured pages show:
-script and style content and comments produce no elements, nor does the text of a title or text area;
-entities are decoded, void elements have no children, an open ``p`` closes before
-a block element, links do not nest, a list item closes the one before it in the
-same list, stray end tags are ignored, and unclosed tags close at the end.
+script and style content and comments produce no elements, the text of titles, text areas and
+frames neither; entities are decoded, void elements have no children, an open ``p`` closes before
+a block element, links do not nest, a list item, table row or cell, or definition closes
+the one before it in the same list or table, stray end tags are ignored, and unclosed tags close at the end.
 """
 
 from __future__ import annotations
@@ -35,11 +35,18 @@ CLOSES_P = frozenset(
     ).split()
 )
 # Elements that hold text only, whatever looks like a tag in it.
-TEXT_ONLY = frozenset(("title", "textarea"))
+TEXT_ONLY = frozenset(("title", "textarea", "iframe"))
 # An end tag doesn't reach across these; that of an inline element across no block.
 SCOPES = frozenset("table td th caption template object".split())
 BLOCKS = CLOSES_P | SCOPES | frozenset("body tbody tfoot thead tr html".split())
-LISTS = frozenset(("ul", "ol", "menu"))
+# An element of the first kind ends where one of the second starts, unless a third is in between.
+ENDED_BY = (
+    ({"li"}, {"li"}, {"ul", "ol", "menu"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"td", "th"}, {"td", "th", "tr", "tbody", "thead", "tfoot"}, {"table"}),
+    ({"tr"}, {"tr", "tbody", "thead", "tfoot"}, {"table"}),
+    ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot"}, {"table"}),
+)
 RAW_TEXT = frozenset(("script", "style"))
 
 # Ship this module's code with the UDFs, so executors need no install of the package.
@@ -111,9 +118,9 @@ class _TreeBuilder(HTMLParser):
     def _open(self, tag: str) -> bool:
         return any(e.tag == tag for e in self.stack[1:])
 
-    def _close(self, tag: str, barriers: frozenset = frozenset()) -> None:
+    def _close(self, tags: set[str], barriers: set[str] | frozenset[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
+            if self.stack[i].tag in tags:
                 del self.stack[i:]
                 return
             if self.stack[i].tag in barriers:
@@ -127,11 +134,12 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P and self._open("p"):
-            self._close("p")
+            self._close({"p"})
         if tag == "a":
-            self._close(tag)
-        elif tag == "li":
-            self._close(tag, LISTS)
+            self._close({tag})
+        for ended, starts, around in ENDED_BY:
+            if tag in starts:
+                self._close(ended, around)
         parent = self.stack[-1]
         amap: dict = {}
         for k, v in attrs:
@@ -148,7 +156,7 @@ class _TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        self._close(tag, SCOPES - {tag} if tag in BLOCKS else BLOCKS)
+        self._close({tag}, SCOPES - {tag} if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
         children = self.stack[-1].children

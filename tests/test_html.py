@@ -136,3 +136,15 @@ def test_candidates_through_spark(spark):
     resolved = lookups.match_youtube_fallback(handles, lookups.match_youtube(yt), lookups.youtube_fallback_candidates(caps))
     assert sorted(map(tuple, resolved.collect())) == [
         ("ada", "AdaComedy", "partial"), ("bob", "Zed", "fallback"), ("cy", None, None)]
+
+
+def test_cells_and_definitions_end_where_the_next_starts():
+    """Unclosed cells, rows and definitions; a frame holds text only."""
+    block = "<div class=MjjYud><a href=/{}>x</a>"
+    line = "<div class=byrV5b>60K</div>"
+    for start, end in (("<table><tr><td>", "<td>"), ("<table><tr><th>", "<tr><td>"), ("<dl><dd>", "<dt>"), ("<table><tbody><td>", "<tbody><tr><td>")):
+        found = html.search_blocks(start + block.format(1) + end + block.format(2) + line)
+        assert [row["follower_text"] for row in found] == ["0", "60K"], start
+    nested = html.search_blocks(f"<table><td>{block.format(1)}<table><td>a<td>{line}</table></table>")
+    assert nested[0]["follower_text"] == "60K"
+    assert html.search_blocks(f"<iframe>{block.format(1)}</iframe>") == []
