@@ -72,9 +72,9 @@ def strip_edges(c: Column, space: str = WHITESPACE) -> Column:
 
 
 def normalize_text(c: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
-    """Null to '', strip edges, collapse white-space runs to one space, cap length."""
+    """Null to '', strip edges, collapse white-space runs to one space, cap length; never ends in a space."""
     cleaned = F.regexp_replace(strip_edges(F.coalesce(c, F.lit("")), TEXT_SPACE), f"[{TEXT_SPACE}]+", " ")
-    return F.substring(cleaned, 1, max_chars)
+    return F.rtrim(F.substring(cleaned, 1, max_chars))
 
 
 def strip_emoji(c: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,16 @@ def parse_profile(body: Column) -> Column:
     return F.from_json(body, schemas.INSTAGRAM_PROFILE)
 
 
+def _with_parsed(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)`` with the response parsed once, however often ``use`` mentions it."""
+    return F.transform(F.array(parsed), use)[0]
+
+
 def classify(body: Column, http_status: Column, parsed: Column | None = None) -> Column:
     """Outcome of one response: OK, RATE_LIMIT, API_ERROR, NOT_BUSINESS or NETWORK_FAIL."""
-    parsed = parse_profile(body) if parsed is None else parsed
+    if parsed is None:
+        outline = F.from_json(body, schemas.INSTAGRAM_OUTCOME)
+        return _with_parsed(outline, lambda p: classify(body, http_status, p))
     is_object = F.json_object_keys(body).isNotNull()
     err = parsed["error"]
     msg = F.lower(err["message"])
@@ -61,9 +69,9 @@ def classify_responses(captures: DataFrame) -> DataFrame:
 
 def with_profile(rows: DataFrame) -> DataFrame:
     """Adds ``r``, the business_discovery struct of responses that classify OK, else null."""
-    parsed = rows.withColumn("p", parse_profile(F.col("body")))
-    status = classify(F.col("body"), F.col("http_status"), F.col("p"))
-    return parsed.withColumn("r", F.when(status == "OK", F.col("p.business_discovery"))).drop("p")
+    body, http_status = F.col("body"), F.col("http_status")
+    ok = lambda p: F.when(classify(body, http_status, p) == "OK", p["business_discovery"])
+    return rows.withColumn("r", _with_parsed(parse_profile(body), ok))
 
 
 def latest_responses(captures: DataFrame) -> DataFrame:

@@ -90,6 +90,9 @@ INSTAGRAM_PROFILE = (
     "comments_count: bigint, timestamp: string, media_url: string, permalink: string>>>>"
 )
 
+# What tells how a profile request ended.
+INSTAGRAM_OUTCOME = "error struct<code: bigint, message: string>, business_discovery struct<id: string>"
+
 YOUTUBE_CHANNEL = (
     "items array<struct<id: string, "
     "snippet: struct<title: string, description: string, publishedAt: string, "
