@@ -51,6 +51,12 @@ def _registry(store: TableStore, inputs: Inputs) -> DataFrame:
     return inputs.registry if written is None else written
 
 
+def _captures(store: TableStore, inputs: Inputs) -> DataFrame:
+    """The captures that an erasure left in the store, else the given ones."""
+    written = store.read("captures", schemas.CAPTURES)
+    return inputs.captures if written is None else written
+
+
 def registered(captures: DataFrame, registry: DataFrame, platform: str, kind: str) -> DataFrame:
     """Captures of ``kind`` whose key is a normalised registry handle of ``platform``."""
     handles = handles_for(registry, platform).withColumnRenamed("handle", "key")
@@ -109,7 +115,7 @@ def load_instagram_tables(
     """
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    captures = inputs.captures if captures is None else captures
+    captures = _captures(store, inputs) if captures is None else captures
     registry = _registry(store, inputs)
     if run_key:
         run_key = f"{run_key}|{_state(captures)}|{_state(registry)}"
@@ -194,7 +200,7 @@ def incremental_instagram_load(
     state = store.read_json("_instagram_watermark")
     if watermark is None and state is not None:
         watermark = state.get("watermark")
-    captures = Inputs(spark, tables_dir).captures
+    captures = _captures(store, Inputs(spark, tables_dir))
     if watermark is not None:
         captures = captures.filter(F.col("capture_id") > F.lit(watermark))
     newest = captures.agg(F.max("capture_id").alias("m")).first()["m"]
@@ -261,7 +267,7 @@ def load_tiktok_tables(
     """TikTok profiles and their own videos of registry handles, upserted users first."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    regd = registered(inputs.captures, _registry(store, inputs), "tiktok", "tiktok_profile")
+    regd = registered(_captures(store, inputs), _registry(store, inputs), "tiktok", "tiktok_profile")
     parsed = _stage(store, "_batch_tiktok", tiktok.parsed_profiles(regd))
     users_b, posts_b, missing_id = tiktok_batches(parsed, limit)
     users = _merge(store, "tiktok_user_data", users_b, "username")
@@ -350,7 +356,7 @@ def load_youtube_tables(
     """YouTube channels and recent videos with statistics of registry handles, upserted channels first."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    captures = inputs.captures
+    captures = _captures(store, inputs)
     channels = _stage(store, "_channels_youtube", registered_channels(captures, _registry(store, inputs)))
     staged = _stage(store, "_batch_youtube", youtube_videos_with_stats(captures, channels, as_of, days, limit))
     users_b, posts_b = youtube_batches(staged, as_of)
@@ -425,8 +431,8 @@ def load_x_tables(
     """X profiles with their last kept tweet for registry handles, upserted by user id."""
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    profiles = _stage(store, "_profiles_x", registered_x_profiles(inputs.captures, _registry(store, inputs)))
-    staged = _stage(store, "_batch_x", x_batch(inputs.captures, profiles, limit, extra=("key",)))
+    profiles = _stage(store, "_profiles_x", registered_x_profiles(_captures(store, inputs), _registry(store, inputs)))
+    staged = _stage(store, "_batch_x", x_batch(_captures(store, inputs), profiles, limit, extra=("key",)))
     batch = staged.drop("key")
     table = _merge(store, "influencer_x", batch, "id")
     return LoadResult(table, table, batch, batch, _made(staged, "key", "id"))
@@ -461,7 +467,7 @@ def load_x_history(spark: SparkSession, tables_dir: str, store: TableStore | Non
     """
     inputs = Inputs(spark, tables_dir)
     store = _store(spark, tables_dir, store)
-    return _merge(store, "x_post_data", tweet_batch(inputs.captures, _registry(store, inputs)), "tweet_id")
+    return _merge(store, "x_post_data", tweet_batch(_captures(store, inputs), _registry(store, inputs)), "tweet_id")
 
 
 # --- all platforms ---------------------------------------------------------------------

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlake import schemas
-from creatorlake.operators import audience, clusters, constraints, health, history, registry, stored
+from creatorlake.operators import audience, clusters, constraints, health, history, registry, similar, stored
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs
 from creatorlake.sources.store import TableStore, warehouse_root
 
@@ -214,3 +214,8 @@ def mentioned_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instagram accounts that stored creators mention but the registry lacks: candidates for the next discovery."""
     inputs = Inputs(spark, tables_dir)
     return audience.mentioned_accounts(inputs.stored("insta_user_data"), inputs.stored("insta_post_data"), inputs.registry)
+
+
+def similar_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stored Instagram creators whose captions are most like each one's, to extend a campaign to lookalikes."""
+    return similar.similar_creators(Inputs(spark, tables_dir).stored("insta_post_data"))

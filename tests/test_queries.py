@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creatorlake.plans import discovery, extracts, loads, reports
+from creatorlake.plans import discovery, erasure, extracts, loads, reports
 from creatorlake.streaming import captures as streams
 
 # job -> key columns of its result (None when rows are not keyed)
@@ -34,6 +34,8 @@ JOBS = {
     loads.discover_and_load: ["instagram_username"],
     reports.creator_engagement: ["platform", "profile_key"],
     reports.mentioned_accounts: ["handle"],
+    reports.similar_creators: ["user_id", "similar_user_id"],
+    erasure.erase_creators: ["table_name", "key_value"],
     discovery.score_match_candidates: ["platform", "key", "pos"],
     extracts.latest_captures: ["kind", "key"],
     extracts.usable_captures: ["capture_id"],
