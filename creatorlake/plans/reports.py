@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlake import schemas
-from creatorlake.operators import audience, clusters, constraints, health, history, registry, similar, stored
+from creatorlake.operators import audience, clusters, constraints, health, history, outages, registry, similar, stored
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs
 from creatorlake.sources.store import TableStore, warehouse_root
 
@@ -219,3 +219,8 @@ def mentioned_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten stored Instagram creators whose captions are most like each one's, to extend a campaign to lookalikes."""
     return similar.similar_creators(Inputs(spark, tables_dir).stored("insta_post_data"))
+
+
+def capture_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans in which captures of a kind kept failing, to tell blocks and outages from single misses."""
+    return outages.capture_outages(Inputs(spark, tables_dir).captures)

@@ -34,6 +34,7 @@ JOBS = {
     loads.discover_and_load: ["instagram_username"],
     reports.creator_engagement: ["platform", "profile_key"],
     reports.mentioned_accounts: ["handle"],
+    reports.capture_outages: ["first_capture_id"],
     reports.similar_creators: ["user_id", "similar_user_id"],
     erasure.erase_creators: ["table_name", "key_value"],
     discovery.score_match_candidates: ["platform", "key", "pos"],
