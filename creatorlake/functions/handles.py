@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creatorlake.functions.text import WHITESPACE, strip_edges
+from creatorlake.functions.text import SPACES, strip_edges
 
 PLATFORMS = ("instagram", "youtube", "tiktok", "x")
 
@@ -20,11 +20,13 @@ NON_PROFILE_SEGMENTS = ("p", "explore", "reel", "tv")
 
 
 def normalize_handle(c: Column, platform: str = "instagram") -> Column:
-    """Trim Unicode white space and lower-case; X handles also lose leading '@', and space after it."""
-    out = F.lower(strip_edges(c))
-    if platform == "x":
-        out = F.regexp_replace(out, f"^[@{WHITESPACE}]+", "")
-    return out
+    """Trim Unicode white space and lower-case; X handles also lose leading '@', and space after it.
+
+    Trimming needs no pattern, so Spark may build a Bloom filter from normalised handles and
+    drop rows of other keys before a join sends them over the network.
+    """
+    out = F.lower(F.btrim(c, F.lit(SPACES)))
+    return F.ltrim(out, F.lit("@" + SPACES)) if platform == "x" else out
 
 
 def nonempty(c: Column) -> Column:

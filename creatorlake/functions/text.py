@@ -19,6 +19,9 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same characters as a plain list, for trimming without a pattern.
+SPACES = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 # What free text is normalised by: also the separators U+001C-001F.
 TEXT_SPACE = WHITESPACE + r"\x1C-\x1F"
 

@@ -61,11 +61,14 @@ def platform_handles(registry: DataFrame) -> DataFrame:
     return long.filter(F.col("handle").isNotNull())
 
 
+def held_handles(registry: DataFrame, platform: str) -> DataFrame:
+    """Normalised, non-empty handles of one platform (column ``handle``), repeated ones included."""
+    return registry.select(normalize_handle(F.col(HANDLE_COLUMNS[platform]), platform).alias("handle")).filter("handle != ''")
+
+
 def handles_for(registry: DataFrame, platform: str) -> DataFrame:
     """Distinct normalised, non-empty handles of one platform (column ``handle``)."""
-    col = HANDLE_COLUMNS[platform]
-    h = nonempty(normalize_handle(F.col(col), platform))
-    return registry.select(h.alias("handle")).filter(F.col("handle").isNotNull()).distinct()
+    return held_handles(registry, platform).distinct()
 
 
 def distinct_handles(registry: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from creatorlake.functions.counts import parse_compact_count
 from creatorlake.functions.handles import nonempty, normalize_handle, tiktok_profile_url, tiktok_video_id
 from creatorlake.functions.text import normalize_text
 from creatorlake.operators import instagram, tiktok, x, youtube
-from creatorlake.operators.registry import handles_for
+from creatorlake.operators.registry import held_handles
 from creatorlake.operators.upsert import ORDER, last_write_wins, upsert
 from creatorlake.plans.common import DEFAULT_AS_OF, Inputs, log
 from creatorlake.operators.search import DEFAULT_THRESHOLD
@@ -58,8 +58,12 @@ def _captures(store: TableStore, inputs: Inputs) -> DataFrame:
 
 
 def registered(captures: DataFrame, registry: DataFrame, platform: str, kind: str) -> DataFrame:
-    """Captures of ``kind`` whose key is a normalised registry handle of ``platform``."""
-    handles = handles_for(registry, platform).withColumnRenamed("handle", "key")
+    """Captures of ``kind`` whose key is a normalised registry handle of ``platform``.
+
+    The handles aren't made distinct first: only so does Spark, where the registry is too
+    large to broadcast, filter large captures by a Bloom filter before their bodies are shuffled.
+    """
+    handles = held_handles(registry, platform).withColumnRenamed("handle", "key")
     return cap.of_kinds(captures, kind).join(handles, "key", "left_semi")
 
 

@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from creatorlake.plans import discovery, extracts, reports
+from creatorlake.plans import discovery, extracts, loads, reports
+from creatorlake.plans.common import Inputs
 from creatorlake.schemas import PRIMARY_KEYS
 
 HTML_JOBS = {
@@ -76,3 +78,19 @@ def test_constraints_scan_a_table_at_most_three_times(spark, sf001):
     scans = [line for line in plan.split("\n") if line.startswith("Location:")]
     for table in PRIMARY_KEYS:
         assert 1 <= len([s for s in scans if f"/{table}.parquet" in s]) <= 3
+
+
+def test_captures_of_other_keys_are_dropped_before_the_shuffle(spark, sf001):
+    """With a registry too large to broadcast, a Bloom filter of its handles is applied where captures are scanned."""
+    inputs = Inputs(spark, sf001)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for platform, kind in (("instagram", "instagram_profile"), ("x", "x_user")):
+            plan = loads.registered(inputs.captures, inputs.registry, platform, kind)._jdf.queryExecution().optimizedPlan().toString()
+            assert re.search(r"might_contain\(scalar-subquery#\d+ \[\], xxhash64\(key#", plan), platform
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
