@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creatorlake.plans import discovery, erasure, extracts, loads, reports
+from creatorlake.plans import discovery, erasure, extracts, loads, reports, trends
 from creatorlake.streaming import captures as streams
 
 # job -> key columns of its result (None when rows are not keyed)
@@ -37,6 +37,10 @@ JOBS = {
     reports.capture_outages: ["first_capture_id"],
     reports.similar_creators: ["user_id", "similar_user_id"],
     erasure.erase_creators: ["table_name", "key_value"],
+    trends.follower_jumps: ["platform", "profile_key", "to_time"],
+    trends.engagement_at_posting: ["platform", "post_id"],
+    trends.engagement_benchmarks: ["platform", "size", "period", "quantile"],
+    trends.mention_ranking: ["handle"],
     discovery.score_match_candidates: ["platform", "key", "pos"],
     extracts.latest_captures: ["kind", "key"],
     extracts.usable_captures: ["capture_id"],
