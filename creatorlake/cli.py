@@ -18,11 +18,11 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from creatorlake.plans import discovery, erasure, extracts, loads, reports
+from creatorlake.plans import discovery, erasure, extracts, loads, reports, trends
 from creatorlake.sources.store import TableStore, warehouse_root
 from creatorlake.streaming import captures as streams
 
-MODULES = (discovery, erasure, extracts, loads, reports, streams)
+MODULES = (discovery, erasure, extracts, loads, reports, trends, streams)
 
 
 def find_job(name: str):

@@ -41,6 +41,8 @@ JOBS = {
     trends.engagement_at_posting: ["platform", "post_id"],
     trends.engagement_benchmarks: ["platform", "size", "period", "quantile"],
     trends.mention_ranking: ["handle"],
+    trends.monthly_creator_report: ["platform", "profile_key", "month"],
+    trends.profile_versions: ["platform", "profile_key", "valid_from"],
     discovery.score_match_candidates: ["platform", "key", "pos"],
     extracts.latest_captures: ["kind", "key"],
     extracts.usable_captures: ["capture_id"],
