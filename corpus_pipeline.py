@@ -2,7 +2,8 @@
 
 ``run(spark, tables_dir)`` takes the ``documents`` table through all stages: each
 one's result is written as Parquet on shared storage and read again by the next, so a
-stage works on what its predecessors kept and a failure repeats one stage only.
+stage works on what its predecessors kept. Given the same folder again after a failure,
+it goes on with the first stage that isn't finished.
 Documents leave for good when a stage rejects them; the rest keep all their columns up
 to the last stage, which returns packed token ids.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlake.llm import byte_bpe, decontamination, jaccard_join, quality_classifier, quality_rules
 from creatorlake.llm.common import read
-from creatorlake.sources.store import ensure_checkpoint_dir
+from creatorlake.sources.store import TableStore, ensure_checkpoint_dir
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,12 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder; returns the last one's result."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` of a folder; returns the last one's result.
+
+    ``folder`` keeps the stages' results; stages finished there aren't repeated. By default each run has its own.
+    """
+    results = TableStore(spark, folder or f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}")
     docs = read(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/stage-{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        name = f"stage-{number}"
+        if not results.exists(name):
+            results.write(name, stage(spark, docs, tables_dir))
+        docs = results.read(name)
     return docs
