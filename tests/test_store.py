@@ -1,6 +1,8 @@
 """The versioned table store: seed reads, committed versions, failed writes."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +44,20 @@ def test_default_warehouse_is_refused_on_a_cluster():
     assert _is_machine_local(default, "yarn")
     assert not _is_machine_local(default, "local[4]")
     assert not _is_machine_local("hdfs:///warehouse", "yarn")
+
+
+def test_default_warehouse_serves_executors_that_share_it(tmp_path):
+    """Executors that are processes of their own read and write the driver's working directory."""
+    job = """
+from pyspark.sql import SparkSession
+from creatorlake.sources.store import TableStore, warehouse_root
+spark = SparkSession.builder.master("local-cluster[1,1,1024]").config("spark.ui.enabled", "false").getOrCreate()
+store = TableStore(spark, warehouse_root(spark))
+store.write("t", spark.range(5))
+assert store.read("t").count() == 5
+spark.stop()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": root, "SPARK_LOCAL_IP": "127.0.0.1"}
+    subprocess.run([sys.executable, "-c", job], cwd=tmp_path, env=env, check=True, timeout=300)
+    assert os.listdir(tmp_path / "spark-warehouse") == ["creatorlake"]
