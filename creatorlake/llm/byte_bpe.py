@@ -163,6 +163,7 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.token_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self.short = ShortPieces(ranks)
         self.pieces = regex.compile(SPLIT).findall
         self.new: list[str] = []
@@ -213,6 +214,10 @@ class Encoder(dict):
         flush()
         return out
 
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed token ids stand for."""
+        return b"".join(map(self.token_of, array("I", packed)))
+
 
 _encoders: dict[str, Encoder] = {}
 
@@ -248,11 +253,27 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column],
     return decode
 
 
+def round_trip(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function from a text column to its packed ``tokens`` and ``decoded``, the bytes these stand for.
+
+    It gives the same as ``encoder`` and ``decoder`` one after the other, but Spark would then
+    encode every text twice, once for its tokens and once for decoding them.
+    """
+    shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
+
+    @F.pandas_udf("tokens binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = _own_encoder(name, shared)
+        tokens = own.encode(texts)
+        return pd.DataFrame({"tokens": tokens, "decoded": map(own.decode, tokens)}, dtype=object)
+
+    return lambda text: both(F.coalesce(text, F.lit("")))
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
-    encode, decode = encoder(docs.sparkSession, ranks), decoder(docs.sparkSession, ranks)
-    encoded = docs.select("doc_id", encode(F.col("text")).alias("tokens"))
-    return encoded.select("doc_id", "tokens", decode(F.col("tokens")).alias("decoded")).select(
+    coded = docs.select("doc_id", round_trip(docs.sparkSession, ranks)(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
@@ -267,13 +288,13 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 def encoded_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``tokens``, ``n_tokens`` and ``exact``, whether the tokens decode to the very text."""
-    encode, decode = encoder(docs.sparkSession, ranks), decoder(docs.sparkSession, ranks)
-    encoded = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc"), encode(F.col("text")).alias("tokens"))
-    return encoded.select(
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc")
+    coded = docs.select("doc_id", crc, round_trip(docs.sparkSession, ranks)(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "crc", "coded.*").select(
         "doc_id",
         "tokens",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        (F.crc32(decode(F.col("tokens"))) == F.col("crc")).alias("exact"),
+        (F.crc32("decoded") == F.col("crc")).alias("exact"),
     )
 
 

@@ -35,5 +35,18 @@ def test_digests(odd_docs, no_docs, ranks, library):
     assert {r["exact"] for r in byte_bpe.encoded_documents(odd_docs, ranks).collect()} == {True}
 
 
+@pytest.mark.parametrize("job", [byte_bpe.encoded_documents, byte_bpe.token_digests], ids=lambda job: job.__name__)
+def test_each_text_is_encoded_once(odd_docs, ranks, job):
+    plan = job(odd_docs, ranks)._jdf.queryExecution().executedPlan().toString()
+    (step,) = (line for line in plan.splitlines() if "ArrowEvalPython" in line)
+    assert step.count("coalesce(text") == 1
+
+
+def test_encoder_and_decoder_alone(odd_docs, ranks):
+    encode, decode = byte_bpe.encoder(odd_docs.sparkSession, ranks), byte_bpe.decoder(odd_docs.sparkSession, ranks)
+    rows = odd_docs.select("text", encode(odd_docs["text"]).alias("tokens")).select("text", decode("tokens").alias("decoded")).collect()
+    assert rows and all(r["decoded"] == (r["text"] or "").encode() for r in rows)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert byte_bpe.rank_file("/x") == os.path.join("/x", byte_bpe.RANK_FILE)
